@@ -8,39 +8,59 @@ gives null for impossible dates and hours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted written forms, tried in this order; each must match the whole (trimmed)
-# text. Groups are (year, month, day, hour, minute, second); absent groups are 0.
-#   yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, yyyy-MM-dd HH:mm, yyyy-MM-dd,
-#   M/d/yyyy H:mm, M/d/yyyy (month first, one- or two-digit month, day and hour)
-TIME_FORMS: list[tuple[str, str, tuple[int, ...]]] = [
-    ("yyyy-MM-dd HH:mm:ss", r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    ("yyyy-MM-ddTHH:mm:ss", r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    ("yyyy-MM-dd HH:mm", r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 0)),
-    ("yyyy-MM-dd", r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, 0, 0, 0)),
-    ("M/d/yyyy H:mm", r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", (3, 1, 2, 4, 5, 0)),
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2, 0, 0, 0)),
-]
+# text: yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, yyyy-MM-dd HH:mm, yyyy-MM-dd,
+# M/d/yyyy H:mm and M/d/yyyy (month first; one- or two-digit month, day and hour).
+# A form is recognised by the text's shape with every digit written as ``d``; the
+# ISO forms have one exact shape each.
+ISO_SHAPES = ("dddd-dd-dd dd:dd:dd", "dddd-dd-ddTdd:dd:dd", "dddd-dd-dd dd:dd", "dddd-dd-dd")
+MONTH_FIRST_SHAPE = r"^d{1,2}/d{1,2}/dddd( d{1,2}:dd)?$"
+
+
+def _time_from_parts(shape: Column, parts: Column) -> Column:
+    def part(i):
+        return F.get(parts, i).cast("int")
+
+    iso = shape.isin(list(ISO_SHAPES))
+    month_first = shape.rlike(MONTH_FIRST_SHAPE)
+    year = F.when(iso, part(0)).when(month_first, part(2))
+    month = F.when(iso, part(1)).otherwise(part(0))
+    day = F.when(iso, part(2)).otherwise(part(1))
+    hour = F.coalesce(part(3), F.lit(0))
+    minute = F.coalesce(part(4), F.lit(0))
+    second = F.when(iso, F.coalesce(part(5), F.lit(0))).otherwise(F.lit(0))
+    return F.when(iso | month_first,
+                  F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
+def _shape_and_parts(c: Column | str) -> tuple[Column, Column]:
+    text = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.regexp_replace(text, "[0-9]", "d"), F.split(text, "[^0-9]+")
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    if group == 0:
-        return F.lit(0)
-    return F.regexp_extract(text, pattern, group).cast("int")
+def parse_time_text(c: Column | str) -> Column:
+    """Parse text in the first accepted form that fits; anything else gives null.
 
+    Impossible dates and hours give null. Prefer :func:`with_parsed_time` on a
+    DataFrame, which splits each text once.
+    """
+    shape, parts = _shape_and_parts(c)
+    return _time_from_parts(shape, parts)
 
-def parse_time_text(c: Column | str) -> Column:
-    """Parse text in the first accepted form that fits; anything else gives null."""
-    text = F.trim(F.col(c) if isinstance(c, str) else c)
-    expr = None
-    for _, pattern, groups in TIME_FORMS:
-        y, mo, d, h, mi, s = (_part(text, pattern, g) for g in groups)
-        built = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
-        expr = (F.when(text.rlike(pattern), built) if expr is None
-                else expr.when(text.rlike(pattern), built))
-    return expr
+
+def with_parsed_time(df: DataFrame, text_col: str, out_col: str = "ts") -> DataFrame:
+    """Add ``out_col``: ``text_col`` parsed as by :func:`parse_time_text`.
+
+    The text's shape and digit groups are projected first, so the split is computed
+    once per row rather than once per date part.
+    """
+    shape, parts = _shape_and_parts(text_col)
+    staged = df.withColumns({"_time_shape": shape, "_time_parts": parts})
+    return (staged.withColumn(out_col, _time_from_parts(F.col("_time_shape"), F.col("_time_parts")))
+            .drop("_time_shape", "_time_parts"))
 
 
 EPOCH_ZERO = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
