@@ -172,3 +172,26 @@ DEFAULT_NAME_REQUESTS = ["Generation", "price", "GENERATION", "Load", "Units Sta
 def resolve_names_job(spark: SparkSession, root: str, requests=None):
     return resolve_names(spark, Tables(spark, root).property_names,
                          list(requests or DEFAULT_NAME_REQUESTS))
+
+
+def write_parquet_job(spark: SparkSession, root: str, codec: str = "zstd",
+                      output: str | None = None):
+    """Write ``series_keys`` as Parquet in ``codec`` and return the rows read back."""
+    keys = Tables(spark, root).series_keys
+    path = output or work_path(spark, "series_keys_parquet")
+    write_parquet(keys, path, codec)
+    return spark.read.parquet(path).select("series_id", "child_object_name", "unit_value",
+                                           "property_name")
+
+
+OBJECT_SCHEMA = ("object_id bigint, class_id bigint, category_id bigint, name string, "
+                 "description string")
+
+
+def write_csv_job(spark: SparkSession, root: str, output: str | None = None):
+    """Write ``objects`` as CSV with a header and return the rows read back typed."""
+    objects = Tables(spark, root).objects.select("object_id", "class_id", "category_id",
+                                                 "name", "description")
+    path = output or work_path(spark, "objects_csv")
+    write_csv(objects, path)
+    return read_csv(spark, path, OBJECT_SCHEMA)
