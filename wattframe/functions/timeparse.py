@@ -63,7 +63,9 @@ def with_parsed_time(df: DataFrame, text_col: str, out_col: str = "ts") -> DataF
             .drop("_time_shape", "_time_parts"))
 
 
-EPOCH_ZERO = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch_zero() -> Column:
+    """1970-01-01 00:00 as a naive timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_epoch(c: Column | str) -> Column:
@@ -73,9 +75,9 @@ def parse_epoch(c: Column | str) -> Column:
     """
     e = (F.col(c) if isinstance(c, str) else c).cast("long")
     return (F.when((e >= F.lit(1_000_000_000)) & (e <= F.lit(10_000_000_000)),
-                   F.timestamp_add("SECOND", e, EPOCH_ZERO))
+                   F.timestamp_add("SECOND", e, epoch_zero()))
             .when(e > F.lit(1_000_000_000_000),
-                  F.timestamp_add("MILLISECOND", e, EPOCH_ZERO)))
+                  F.timestamp_add("MILLISECOND", e, epoch_zero())))
 
 
 def timestamp_from_parts(year: Column, month: Column | None = None, day: Column | None = None,
@@ -95,4 +97,4 @@ def timestamp_from_parts(year: Column, month: Column | None = None, day: Column
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00 to a naive timestamp."""
-    return F.timestamp_diff("SECOND", EPOCH_ZERO, ts)
+    return F.timestamp_diff("SECOND", epoch_zero(), ts)

@@ -1,9 +1,14 @@
 """Broadcasting only what is proven small.
 
 Dimension tables grow with the model (units, nodes, series), so a side is broadcast
-only after a bounded count shows it holds at most ``max_rows`` rows. Otherwise the
-join stays a shuffle join, where AQE may still convert it at run time and splits
-skewed partitions.
+only when Catalyst's size estimate for its optimized plan stays under a bound. The
+estimate costs no Spark job: for file scans it is the size of the files listed,
+scaled by the columns kept, and filters, projections and aggregates never make it
+smaller than the data they read. It is the same statistic Spark's own automatic
+broadcast threshold uses, with an extra allowance for Parquet decompression.
+
+Beyond the bound the join stays a shuffle join, where AQE may still turn it into a
+broadcast once the real shuffle sizes are known, and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -11,16 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound on rows for a broadcast side: a few million narrow dimension rows
-# fit comfortably in executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest in-memory size we broadcast: well inside the driver's and each executor's
+# memory even when a few such tables are broadcast in one query.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Compressed columnar files expand when decoded; the estimate is scaled by this
+# factor before it is compared with the bound.
+DECODE_EXPANSION = 8
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's estimate of the bytes ``df`` produces (no job is run)."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(stats.sizeInBytes().toString())
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it is proven to hold at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+def size_at_most(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when the decoded size estimate of ``df`` is at most ``max_bytes``."""
+    return estimated_bytes(df) * DECODE_EXPANSION <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is within ``max_bytes``, else ``df``."""
+    return F.broadcast(df) if size_at_most(df, max_bytes) else df

@@ -100,6 +100,13 @@ def zonal_price_report(t: Tables, period_type: str = "Interval", phase: str = "S
     """
     units = unit_hourly(t, period_type, phase, (GENERATION, PRICE_RECEIVED))
     zones = bounded_broadcast(unit_zones(t).select(F.col("unit").alias("name"), "zone"))
+    return zone_report(units, zones)
+
+
+def zone_report(units: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per ``(date, zone)`` from unit-hour rows ``(name, start_date, generation,
+    price_received)`` and the ``(name, zone)`` map: summed generation, summed
+    revenue and their ratio, null where generation sums to 0 or null."""
     rows = units.join(zones, "name")
     gen = F.sum("generation")
     rev = F.sum(F.col("generation") * F.col("price_received"))

@@ -119,3 +119,13 @@ SELECT f.request, min(p.property_id) AS property_id
 FROM first_spelling f JOIN property_names p ON lower(p.name) = lower(f.request)
 GROUP BY f.request
 """
+
+# Parquet round trip of the series dimension: every row and value unchanged.
+WRITE_PARQUET = """
+SELECT series_id, child_object_name, unit_value, property_name FROM series_keys
+"""
+
+# CSV round trip of the objects: every row and value unchanged, null stays null.
+WRITE_CSV = """
+SELECT object_id, class_id, category_id, name, description FROM objects
+"""

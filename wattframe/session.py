@@ -12,8 +12,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: naive wall-clock times are computed in UTC, AQE
-# re-plans joins and coalesces small shuffle partitions at run time, and skewed
-# join partitions are split.
+# re-plans joins and coalesces small shuffle partitions at run time, skewed join
+# partitions are split, and streaming state lives in RocksDB (on local disk, with
+# incremental checkpoints to the shared checkpoint folder) rather than in memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
