@@ -27,8 +27,8 @@ DECODE_EXPANSION = 8
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's estimate of the bytes ``df`` produces (no job is run)."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(stats.sizeInBytes().toString())
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size.toString()) if hasattr(size, "toString") else int(size)
 
 
 def size_at_most(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:

@@ -44,9 +44,23 @@ def scan_partitioned_parquet(spark: SparkSession, folder: str,
                         spark.read.parquet(f"{root}/period"))
 
 
+def _partitioned_layout(spark: SparkSession, path: str) -> bool:
+    """True when every Parquet file beneath ``path`` lies in it directly or below a
+    chain of ``key=value`` folders, so partition discovery can read the whole tree."""
+    for f in fs.walk_files(spark, path, "*.parquet"):
+        folders = fs.relative_to(path, f.path).split("/")[:-1]
+        if any("=" not in d for d in folders):
+            return False
+    return True
+
+
 def _read_view(spark: SparkSession, path: str) -> DataFrame:
-    """All Parquet beneath ``path``; ``key=value`` folders become columns."""
-    return spark.read.option("mergeSchema", "true").option("basePath", path).parquet(path)
+    """All Parquet beneath ``path``, schemas merged by name; ``key=value`` folders
+    become columns. Trees with plain subfolders are read recursively."""
+    reader = spark.read.option("mergeSchema", "true")
+    if _partitioned_layout(spark, path):
+        return reader.option("basePath", path).parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def register_result_views(spark: SparkSession, root: str) -> DataFrame:
