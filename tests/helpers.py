@@ -81,3 +81,11 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False,
         exp = sorted(exp, key=_key)
     for g, e in zip(got, exp):
         assert all(_close(a, b, rel, abs_tol) for a, b in zip(g, e)), (g, e)
+
+
+def write_tables(spark, root: str, tables: dict) -> str:
+    """Write ``{name: (rows, ddl_schema)}`` as ``{root}/{name}.parquet``; returns ``root``."""
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite") \
+            .parquet(os.path.join(root, f"{name}.parquet"))
+    return root

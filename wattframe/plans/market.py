@@ -128,9 +128,9 @@ def generation_by_unit(t: Tables, period_type: str = "Interval", phase: str = "S
 
 
 def unit_technologies(t: Tables) -> DataFrame:
-    """``(name, technology)`` for every unit: the object's category name looked up
-    exactly in ``tech_lookup``; ``Unknown`` when absent; a category with k lookup
-    rows gives k rows."""
+    """``(object_id, category_name, technology)`` for every object: the category name
+    looked up exactly in ``tech_lookup``; ``Unknown`` when absent; a category with k
+    lookup rows gives k rows."""
     cats = object_categories(t.objects, t.categories)
     return lookup_technology(cats, t.tech_lookup)
 

@@ -65,11 +65,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return rows
 
 
+# Stands in for a quoted empty field while reading, so that it is not taken for the
+# null marker (an unquoted empty field); it is turned back into "" after the read.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark, path: str, schema: T.StructType | str):
-    """Read CSV written by :func:`write_csv` back with its original types."""
-    opts = csv_options()
-    opts.pop("emptyValue")
-    return spark.read.options(**opts).schema(schema).csv(path)
+    """Read CSV written by :func:`write_csv` back with its original types: an
+    unquoted empty field is null, a quoted empty field is the empty string."""
+    schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    opts = {**csv_options(), "emptyValue": _EMPTY_MARK}
+    df = spark.read.options(**opts).schema(schema).csv(path)
+    return df.select([F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit(""))
+                      .otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                      if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                      for f in schema.fields])
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> int:

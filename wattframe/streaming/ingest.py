@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattframe.operators.star import clean_facts
 from wattframe.plans.loading import FACT_COLUMNS, flag_orphans
 
 FACT_SCHEMA = "series_id bigint, period_id bigint, value double, data_file_id bigint"
@@ -57,8 +58,9 @@ def read_fact_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
 
 def accepted_and_rejected(facts: DataFrame, series: DataFrame,
                           periods: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a fact stream (or table) into distinct valid facts and rejected facts."""
-    flagged = flag_orphans(facts, series, periods)
+    """Split a fact stream (or table) into distinct valid facts and rejected facts;
+    NaN values become null first, so NaN and null count as the same missing value."""
+    flagged = flag_orphans(clean_facts(facts), series, periods)
     accepted = (flagged.filter(F.col("reason").isNull()).select(*FACT_COLUMNS)
                 .dropDuplicates(FACT_COLUMNS))
     rejected = flagged.filter(F.col("reason").isNotNull())
