@@ -191,6 +191,23 @@ def unit_revenue_report(t: Tables, period_type: str = "Interval", phase: str = "
                     "hours_priced"))
 
 
+def capacity_factor_report(t: Tables, period_type: str = "Interval",
+                           phase: str = "ST") -> DataFrame:
+    """Per unit and calendar day: energy generated (sum of hourly generation, MWh),
+    installed capacity (MW, the day's maximum), hours with a generation value, and
+    the capacity factor ``energy / (capacity * hours)``; null where capacity is 0 or
+    missing. Hourly values are maxima over samples and repeats, as in the price
+    report; battery charging (negative generation) lowers the factor."""
+    units = unit_hourly(t, period_type, phase, (GENERATION, INSTALLED_CAPACITY))
+    daily = (units.groupBy("name", F.to_date("start_date").alias("day"))
+             .agg(F.sum("generation").alias("energy_mwh"),
+                  F.max("installed_capacity").alias("capacity_mw"),
+                  F.count("generation").alias("hours")))
+    possible = F.col("capacity_mw") * F.col("hours")
+    return daily.withColumn("capacity_factor",
+                            F.when(possible > 0, F.col("energy_mwh") / possible))
+
+
 def zonal_price_by_peak(t: Tables, period_type: str = "Interval", phase: str = "ST",
                         weekend_days=DEFAULT_WEEKEND) -> DataFrame:
     """Daily zonal price split into peak and off-peak hours."""
@@ -311,6 +328,10 @@ def unit_revenue_report_job(spark, root: str):
     return unit_revenue_report(Tables(spark, root))
 
 
+def capacity_factor_report_job(spark, root: str):
+    return capacity_factor_report(Tables(spark, root))
+
+
 def pivot_properties_job(spark, root: str):
     return pivot_properties(Tables(spark, root))
 

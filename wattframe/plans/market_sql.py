@@ -165,3 +165,21 @@ SELECT pairs.unit, pairs.model, coalesce(m.valid_points, 0) AS valid_points, m.m
        m.max_error, m.mean_bias, m.total_delta
 FROM pairs LEFT JOIN m ON m.unit = pairs.unit AND m.model = pairs.model
 """
+
+CAPACITY_FACTOR_REPORT = f"""
+WITH {_REPORT_SERIES},
+h AS (
+  SELECT name, start_date,
+         max(value) FILTER (WHERE property_name = 'Generation') AS generation,
+         max(value) FILTER (WHERE property_name = 'Installed Capacity') AS capacity
+  FROM f WHERE property_name IN ('Generation', 'Installed Capacity')
+  GROUP BY name, start_date),
+d AS (
+  SELECT name, CAST(start_date AS DATE) AS day, sum(generation) AS energy_mwh,
+         max(capacity) AS capacity_mw, count(generation) AS hours
+  FROM h GROUP BY name, CAST(start_date AS DATE))
+SELECT name, day, energy_mwh, capacity_mw, hours,
+       CASE WHEN capacity_mw * hours > 0 THEN energy_mwh / (capacity_mw * hours) END
+         AS capacity_factor
+FROM d
+"""
