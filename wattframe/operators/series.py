@@ -58,10 +58,15 @@ def dedupe_timestamps(lines: DataFrame, keys=("source_file", "zone"), order_col:
     """
     parsed = with_parsed_time(lines.select(*keys, text_col, order_col, *measures), text_col, "ts")
     parsed = parsed.select(*keys, "ts", order_col, *[nan_to_null(m).alias(m) for m in measures])
-    first = F.min(F.struct(F.col(order_col), *[F.col(m) for m in measures])).alias("_first")
-    return (parsed.filter(F.col("ts").isNotNull())
-            .groupBy(*keys, "ts").agg(first)
-            .select(*keys, "ts", *[F.col(f"_first.{c}").alias(c) for c in (order_col, *measures)]))
+    first = [F.min(order_col).alias(order_col),
+             *[F.min_by(m, order_col).alias(m) for m in measures]]
+    # Unreadable times are dropped after the aggregate, through an aggregate flag: a
+    # filter on ``ts`` itself would be pushed below the aggregate with the whole parse
+    # expression copied into it, evaluating the parse twice per line.
+    timed = F.max(F.col("ts").isNotNull()).alias("_timed")
+    return (parsed.groupBy(*keys, "ts").agg(*first, timed)
+            .filter(F.col("_timed"))
+            .select(*keys, "ts", order_col, *measures))
 
 
 def source_index(sources, source_col: str = "source_file") -> Column:
