@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,8 +41,12 @@ FILE_COLUMNS = ("time_text", "zone", "generation", "price", "load")
 
 
 def prepared(t: Tables) -> DataFrame:
-    """Lines with readable times, first line per (source, zone, time), NaN as null."""
-    return dedupe_timestamps(t.comparison_inputs)
+    """Lines with readable times, first line per (source, zone, time), NaN as null.
+
+    Built once per ``Tables``, so a job that derives several results from it can
+    persist this one DataFrame for all of them.
+    """
+    return t.derived("prepared", lambda tables: dedupe_timestamps(tables.comparison_inputs))
 
 
 class NoAlignedRowsError(RuntimeError):
@@ -536,8 +541,17 @@ def pivot_long_to_wide_job(spark, root):
 
 
 def write_summary_json_job(spark, root, output: str | None = None):
-    """Write the nested comparison summary as one JSON document and return it."""
-    record = summary_record(Tables(spark, root))
-    path = output or work_path(spark, "comparison_summary")
-    write_json(record.coalesce(1), path)
+    """Write the nested comparison summary as one JSON document and return it.
+
+    Its six sections all start from the deduplicated lines, which are persisted
+    (memory, spilling to disk) while the document is written.
+    """
+    t = Tables(spark, root)
+    lines = prepared(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        record = summary_record(t)
+        path = output or work_path(spark, "comparison_summary")
+        write_json(record.coalesce(1), path)
+    finally:
+        lines.unpersist()
     return spark.read.schema(record.schema).json(path)

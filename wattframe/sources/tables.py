@@ -55,6 +55,13 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
+
+    def derived(self, name: str, build) -> DataFrame:
+        """``build(self)``, built once per ``Tables`` and reused under ``name``."""
+        if name not in self._derived:
+            self._derived[name] = build(self)
+        return self._derived[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -23,6 +23,7 @@ touches, not by the history.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,13 +58,13 @@ def _with_day(df: DataFrame, ts_col: str) -> DataFrame:
 
 
 def _replace_days(spark: SparkSession, path: str, changed: DataFrame, keys: list[str],
-                  columns: list[str], ts_col: str) -> None:
+                  columns: list[str], ts_col: str, days: list) -> None:
     """Replace ``changed`` rows by key in the day-partitioned table at ``path``,
-    rewriting only the days ``changed`` touches (the day is the date of ``ts_col``)."""
+    rewriting only ``days``, the days ``changed`` touches (the day is the date of
+    ``ts_col``)."""
     changed = _with_day(changed.select(*columns), ts_col)
     if fs.exists(spark, path):
-        days = changed.select("day").distinct()
-        kept = (spark.read.parquet(path).join(days, "day", "left_semi")
+        kept = (spark.read.parquet(path).filter(F.col("day").isin(days))
                 .join(changed.select(*keys), keys, "left_anti"))
         merged = kept.select(*columns, "day").unionByName(changed)
         # Cut the lineage to the table being overwritten (reliable checkpoint in the
@@ -71,28 +72,35 @@ def _replace_days(spark: SparkSession, path: str, changed: DataFrame, keys: list
         merged = merged.checkpoint(eager=True)
     else:
         merged = changed
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One writer per day: a day holds units x 24 rows, so each partition gets one file.
+    (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
 def _recompute_days(spark: SparkSession, unit_hour_path: str, report_path: str,
-                    days: DataFrame, zones: DataFrame) -> None:
+                    days: list, zones: DataFrame) -> None:
     """Rebuild the report rows of ``days`` from the unit-hour table."""
-    units = spark.read.parquet(unit_hour_path).join(days, "day", "left_semi")
+    units = spark.read.parquet(unit_hour_path).filter(F.col("day").isin(days))
     report = _with_day(zone_report(units, zones), "date").select(*REPORT_COLUMNS, "day")
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (report.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(report_path))
 
 
 def apply_unit_hours(spark: SparkSession, changed: DataFrame, zones: DataFrame,
                      unit_hour_path: str, report_path: str) -> None:
-    """Fold one micro-batch of changed unit-hour rows into both tables."""
+    """Fold one micro-batch of changed unit-hour rows into both tables.
+
+    The days the batch touches (at most the length of the horizon) are listed on
+    the driver, so both tables are read and rewritten with static partition
+    pruning.
+    """
     changed = changed.select(*UNIT_HOUR_KEYS, "generation", "price_received").checkpoint(eager=True)
-    if changed.isEmpty():
+    days = sorted(r["day"] for r in _with_day(changed, "start_date").select("day")
+                  .distinct().collect())
+    if not days:
         return
     _replace_days(spark, unit_hour_path, changed, UNIT_HOUR_KEYS,
-                  [*UNIT_HOUR_KEYS, "generation", "price_received"], "start_date")
-    days = _with_day(changed, "start_date").select("day").distinct()
+                  [*UNIT_HOUR_KEYS, "generation", "price_received"], "start_date", days)
     _recompute_days(spark, unit_hour_path, report_path, days, zones)
 
 
@@ -107,7 +115,10 @@ def start_zonal_price_stream(spark: SparkSession, landing: str, t: Tables, out_r
     aggregation state and the stream's progress.
     """
     out = out_root.rstrip("/")
-    zones = bounded_broadcast(unit_zones(t).select(F.col("unit").alias("name"), "zone"))
+    # The unit-to-zone map comes from the static model tables: built once per stream
+    # and kept (memory, spilling to disk) for every micro-batch.
+    zones = bounded_broadcast(unit_zones(t).select(F.col("unit").alias("name"), "zone")
+                              .persist(StorageLevel.MEMORY_AND_DISK))
     facts = read_fact_stream(spark, landing, max_files_per_trigger)
     updates = unit_hour_stream(facts, t, period_type, phase)
 
