@@ -63,4 +63,4 @@ def map_to_zone(edges: DataFrame) -> DataFrame:
         F.col("parent").alias("unit"), F.col("child").alias("node"))
     node_zone = d.filter(F.col("kind") == "node_region").select(
         F.col("parent").alias("node"), F.col("child").alias("zone"))
-    return unit_node.join(node_zone, "node").select("unit", "node", "zone")
+    return unit_node.join(bounded_broadcast(node_zone), "node").select("unit", "node", "zone")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattframe.functions.cleaning import nan_to_null
-from wattframe.operators.sizing import bounded_broadcast
+from wattframe.operators.sizing import DIMENSION_ROWS, bounded_broadcast
 
 FACT_COLUMNS = ["series_id", "period_id", "value", "data_file_id"]
 
@@ -55,7 +55,7 @@ def object_categories(objects: DataFrame, categories: DataFrame) -> DataFrame:
 def reported_properties(series_keys: DataFrame, objects: DataFrame,
                         categories: DataFrame) -> DataFrame:
     """Every series with the child's and the parent's category names (left joins)."""
-    cats = bounded_broadcast(object_categories(objects, categories))
+    cats = bounded_broadcast(object_categories(objects, categories), max_rows=DIMENSION_ROWS)
     child = cats.select(F.col("object_id").alias("child_object_id"),
                         F.col("category_name").alias("child_object_category_name"))
     parent = cats.select(F.col("object_id").alias("parent_object_id"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattframe.functions.calendar import DEFAULT_WEEKEND, day_of_week, peak_class, weekend_flag
 from wattframe.operators.filters import select_series
 from wattframe.operators.graph import map_to_zone, named_edges
-from wattframe.operators.sizing import bounded_broadcast
+from wattframe.operators.sizing import DIMENSION_ROWS, bounded_broadcast
 from wattframe.operators.star import clean_facts, object_categories, star_join
 from wattframe.sources.tables import Tables
 
@@ -65,7 +65,7 @@ def pivot_properties(t: Tables, period_type: str = "Interval", phase: str = "ST"
     props = (GENERATION, PRICE_RECEIVED, INSTALLED_CAPACITY)
     facts = unit_facts(t, period_type, phase, props,
                        ("child_object_name", "child_object_id", "parent_object_id"))
-    cats = bounded_broadcast(object_categories(t.objects, t.categories))
+    cats = bounded_broadcast(object_categories(t.objects, t.categories), max_rows=DIMENSION_ROWS)
     facts = (facts
              .join(cats.select(F.col("object_id").alias("child_object_id"),
                                F.col("category_name").alias("child_category")),
@@ -99,7 +99,8 @@ def zonal_price_report(t: Tables, period_type: str = "Interval", phase: str = "S
     and generation without a price still counts in the denominator.
     """
     units = unit_hourly(t, period_type, phase, (GENERATION, PRICE_RECEIVED))
-    zones = bounded_broadcast(unit_zones(t).select(F.col("unit").alias("name"), "zone"))
+    zones = bounded_broadcast(unit_zones(t).select(F.col("unit").alias("name"), "zone"),
+                              max_rows=DIMENSION_ROWS)
     return zone_report(units, zones)
 
 
@@ -149,7 +150,7 @@ def unit_generation_with_technology(t: Tables, period_type: str = "Interval",
     facts = unit_facts(t, period_type, phase, (GENERATION,),
                        ("child_object_name", "child_object_id"))
     cats = bounded_broadcast(object_categories(t.objects, t.categories).withColumnRenamed(
-        "object_id", "child_object_id"))
+        "object_id", "child_object_id"), max_rows=DIMENSION_ROWS)
     facts = facts.join(cats, "child_object_id", "left")
     hourly = (pivot_units(facts, ["child_object_name", "category_name", "start_date"],
                           (GENERATION,))
