@@ -70,7 +70,11 @@ def load_result_run(spark: SparkSession, result_values: DataFrame, series: DataF
             .observe(valid_obs, F.count(F.lit(1)).alias("n"))
             .dropDuplicates(FACT_COLUMNS)
             .observe(written_obs, F.count(F.lit(1)).alias("n")))
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance by data file before the partitioned write: each data file lands in few
+    # tasks (few files per partition), and AQE splits a hot data file into tasks of
+    # the advisory size instead of one.
+    (good.hint("rebalance", "data_file_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("data_file_id").parquet(clean_path))
     counts = {"read": int(read_obs.get["n"]), "quarantined": quarantined,
               "dropped_repeats": int(valid_obs.get["n"]) - int(written_obs.get["n"]),
