@@ -26,6 +26,9 @@ PRICE_RECEIVED = "Price Received"
 INSTALLED_CAPACITY = "Installed Capacity"
 UNKNOWN_TECHNOLOGY = "Unknown"
 
+# Fixed-point type for energy sums: exact and independent of summation order.
+ENERGY_DECIMAL = "decimal(38,6)"
+
 PROPERTY_COLUMNS = {GENERATION: "generation", PRICE_RECEIVED: "price_received",
                     INSTALLED_CAPACITY: "installed_capacity"}
 
@@ -200,8 +203,11 @@ def capacity_factor_report(t: Tables, period_type: str = "Interval",
     missing. Hourly values are maxima over samples and repeats, as in the price
     report; battery charging (negative generation) lowers the factor."""
     units = unit_hourly(t, period_type, phase, (GENERATION, INSTALLED_CAPACITY))
+    # Energy is summed in fixed point (micro-MWh), so the total does not depend on the
+    # order in which partitions are added.
+    energy = F.sum(F.col("generation").cast(ENERGY_DECIMAL)).cast("double")
     daily = (units.groupBy("name", F.to_date("start_date").alias("day"))
-             .agg(F.sum("generation").alias("energy_mwh"),
+             .agg(energy.alias("energy_mwh"),
                   F.max("installed_capacity").alias("capacity_mw"),
                   F.count("generation").alias("hours")))
     possible = F.col("capacity_mw") * F.col("hours")
@@ -209,6 +215,39 @@ def capacity_factor_report(t: Tables, period_type: str = "Interval",
                             F.when(possible > 0, F.col("energy_mwh") / possible))
 
 
+def battery_energy_balance(t: Tables, period_type: str = "Interval",
+                           phase: str = "ST") -> DataFrame:
+    """Per battery and calendar day: energy charged (negative generation, as a positive
+    MWh figure) and discharged, the generation-weighted price paid while charging and
+    earned while discharging (over hours with a price), their spread, and the net
+    revenue of the priced hours. Hourly values are maxima over samples and repeats,
+    as in the price report."""
+    props = (GENERATION, PRICE_RECEIVED)
+    facts = unit_facts(t, period_type, phase, props, ("child_object_name", "child_class_name"))
+    facts = facts.filter(F.col("child_class_name") == "Battery")
+    hourly = (pivot_units(facts, ["child_object_name", "start_date"], props)
+              .withColumnRenamed("child_object_name", "name"))
+    g, p = F.col("generation"), F.col("price_received")
+    charging, discharging = g < 0, g > 0
+    priced = p.isNotNull()
+    daily = hourly.groupBy("name", F.to_date("start_date").alias("day")).agg(
+        F.sum(F.when(charging, -g)).alias("charged_mwh"),
+        F.sum(F.when(discharging, g)).alias("discharged_mwh"),
+        F.sum(F.when(charging & priced, -g * p)).alias("_cost"),
+        F.sum(F.when(charging & priced, -g)).alias("_priced_charge"),
+        F.sum(F.when(discharging & priced, g * p)).alias("_income"),
+        F.sum(F.when(discharging & priced, g)).alias("_priced_discharge"),
+        F.sum(g * p).alias("net_revenue"))
+    charge_price = _safe_ratio(F.col("_cost"), F.col("_priced_charge"))
+    discharge_price = _safe_ratio(F.col("_income"), F.col("_priced_discharge"))
+    return daily.select("name", "day", F.coalesce("charged_mwh", F.lit(0.0)).alias("charged_mwh"),
+                        F.coalesce("discharged_mwh", F.lit(0.0)).alias("discharged_mwh"),
+                        charge_price.alias("charge_price"),
+                        discharge_price.alias("discharge_price"),
+                        (discharge_price - charge_price).alias("price_spread"),
+                        "net_revenue")
+
+
 def zonal_price_by_peak(t: Tables, period_type: str = "Interval", phase: str = "ST",
                         weekend_days=DEFAULT_WEEKEND) -> DataFrame:
     """Daily zonal price split into peak and off-peak hours."""
@@ -333,6 +372,10 @@ def capacity_factor_report_job(spark, root: str):
     return capacity_factor_report(Tables(spark, root))
 
 
+def battery_energy_balance_job(spark, root: str):
+    return battery_energy_balance(Tables(spark, root))
+
+
 def pivot_properties_job(spark, root: str):
     return pivot_properties(Tables(spark, root))
 

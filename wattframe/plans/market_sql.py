@@ -175,7 +175,8 @@ h AS (
   FROM f WHERE property_name IN ('Generation', 'Installed Capacity')
   GROUP BY name, start_date),
 d AS (
-  SELECT name, CAST(start_date AS DATE) AS day, sum(generation) AS energy_mwh,
+  SELECT name, CAST(start_date AS DATE) AS day,
+         CAST(sum(CAST(generation AS DECIMAL(38, 6))) AS DOUBLE) AS energy_mwh,
          max(capacity) AS capacity_mw, count(generation) AS hours
   FROM h GROUP BY name, CAST(start_date AS DATE))
 SELECT name, day, energy_mwh, capacity_mw, hours,
@@ -183,3 +184,39 @@ SELECT name, day, energy_mwh, capacity_mw, hours,
          AS capacity_factor
 FROM d
 """
+
+BATTERY_ENERGY_BALANCE = """
+WITH f AS (
+  SELECT s.child_object_name AS name, p.start_date, s.property_name,
+         CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS value
+  FROM result_values r
+  JOIN series_keys s USING (series_id)
+  JOIN periods p USING (period_id)
+  WHERE s.period_type_name = 'Interval' AND s.phase_name = 'ST'
+    AND s.timeslice_name = 'All Periods' AND s.parent_class_name = 'System'
+    AND s.collection_name IN ('Generators', 'Batteries') AND s.child_class_name = 'Battery'
+    AND s.property_name IN ('Generation', 'Price Received')),
+h AS (
+  SELECT name, start_date,
+         max(value) FILTER (WHERE property_name = 'Generation') AS g,
+         max(value) FILTER (WHERE property_name = 'Price Received') AS p
+  FROM f GROUP BY name, start_date),
+d AS (
+  SELECT name, CAST(start_date AS DATE) AS day,
+         sum(-g) FILTER (WHERE g < 0) AS charged_mwh,
+         sum(g) FILTER (WHERE g > 0) AS discharged_mwh,
+         sum(-g * p) FILTER (WHERE g < 0 AND p IS NOT NULL) AS cost,
+         sum(-g) FILTER (WHERE g < 0 AND p IS NOT NULL) AS priced_charge,
+         sum(g * p) FILTER (WHERE g > 0 AND p IS NOT NULL) AS income,
+         sum(g) FILTER (WHERE g > 0 AND p IS NOT NULL) AS priced_discharge,
+         sum(g * p) AS net_revenue
+  FROM h GROUP BY name, CAST(start_date AS DATE))
+SELECT name, day, coalesce(charged_mwh, 0.0) AS charged_mwh,
+       coalesce(discharged_mwh, 0.0) AS discharged_mwh,
+       CASE WHEN priced_charge <> 0 THEN cost / priced_charge END AS charge_price,
+       CASE WHEN priced_discharge <> 0 THEN income / priced_discharge END AS discharge_price,
+       CASE WHEN priced_discharge <> 0 THEN income / priced_discharge END
+         - CASE WHEN priced_charge <> 0 THEN cost / priced_charge END AS price_spread,
+       net_revenue
+FROM d
+"""
