@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns, over the
+"""Every job with a SQL statement of its result returns exactly what the SQL returns, over the
 small generated tables and over the dirty copy (nulls, repeated rows, repeated keys).
 
 Each SQL constant ``NAME`` in a ``*_sql`` module states the result of the job

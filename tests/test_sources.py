@@ -111,3 +111,19 @@ def test_parquet_sink_codecs(spark, tmp_path, codec):
 def test_parquet_sink_rejects_unknown_codec(spark, tmp_path):
     with pytest.raises(ValueError):
         sinks.write_parquet(spark.range(1), str(tmp_path / "x"), "lz77")
+
+
+def test_sqlite_runs_with_different_columns(spark, tmp_path):
+    old = sqlite3.connect(tmp_path / "old.db")
+    old.execute("CREATE TABLE t (id INTEGER, name TEXT)")
+    old.execute("INSERT INTO t VALUES (1, 'a')")
+    old.commit()
+    old.close()
+    new = sqlite3.connect(tmp_path / "new.db")
+    new.execute("CREATE TABLE t (id INTEGER, name TEXT, price REAL)")
+    new.execute("INSERT INTO t VALUES (2, 'b', 9.5)")
+    new.commit()
+    new.close()
+    df = sqlite_source.scan_sqlite(spark, str(tmp_path), "t", pattern="*.db")
+    assert sorted(tuple(r) for r in df.select("run", "id", "name", "price").collect()) == [
+        ("new", 2, "b", 9.5), ("old", 1, "a", None)]

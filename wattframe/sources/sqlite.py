@@ -99,12 +99,14 @@ def _slices(rows_per_task: int):
 
 
 def _reader(table: str, columns: list[str]):
-    select = ", ".join(f'"{c}"' for c in columns)
-
+    """Rows of ``table`` in each slice, as text; columns a database's table lacks
+    (other runs may have added them) read as null."""
     def run(batches):
         for pdf in batches:
             for path, lo, hi in zip(pdf["path"], pdf["lo"], pdf["hi"]):
                 con = _connect(path)
+                present = {r[1] for r in con.execute(f'PRAGMA table_info("{table}")')}
+                select = ", ".join(f'"{c}"' if c in present else "NULL" for c in columns)
                 cur = con.execute(f'SELECT {select} FROM "{table}" WHERE rowid BETWEEN ? AND ?',
                                   (int(lo), int(hi)))
                 while True:
