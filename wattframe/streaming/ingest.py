@@ -67,17 +67,29 @@ def accepted_and_rejected(facts: DataFrame, series: DataFrame,
     return accepted, rejected
 
 
+# Tasks that write one data file's rows in a micro-batch: a data file gets at most
+# this many files per batch, and a data file holding a large share of a batch is
+# still written by several tasks.
+WRITERS_PER_DATA_FILE = 8
+
+
 def start_ingest(spark: SparkSession, landing: str, series: DataFrame, periods: DataFrame,
                  paths: IngestPaths, available_now: bool = True,
                  max_files_per_trigger: int | None = None,
-                 processing_time: str = "1 minute") -> list[StreamingQuery]:
+                 processing_time: str = "1 minute",
+                 writers_per_data_file: int = WRITERS_PER_DATA_FILE) -> list[StreamingQuery]:
     """Start the accepted and quarantine streams; returns both queries.
 
     With ``available_now`` each query processes what has landed and stops, which
     suits scheduled runs; otherwise they keep running on ``processing_time``.
+    Accepted rows are clustered by data file (and a hash bucket of the row) before
+    the partitioned write, so a batch writes a few files per data file rather than
+    one per task and data file.
     """
     facts = read_fact_stream(spark, landing, max_files_per_trigger)
     accepted, rejected = accepted_and_rejected(facts, series, periods)
+    bucket = F.pmod(F.xxhash64("series_id", "period_id"), F.lit(writers_per_data_file))
+    accepted = accepted.repartition("data_file_id", bucket)
 
     def trigger(writer):
         return (writer.trigger(availableNow=True) if available_now
