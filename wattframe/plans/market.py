@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattframe.functions.calendar import DEFAULT_WEEKEND, day_of_week, peak_class, weekend_flag
@@ -248,6 +248,23 @@ def battery_energy_balance(t: Tables, period_type: str = "Interval",
                         "net_revenue")
 
 
+def price_duration_curve(t: Tables, period_type: str = "Interval",
+                         phase: str = "ST") -> DataFrame:
+    """Per zone, its priced hours ranked from the highest generation-weighted price
+    to the lowest (ties by time), with the share of hours priced at or above each
+    one. A zone holds at most one row per period of the horizon, so each zone's
+    ranking is a window over a bounded number of rows."""
+    report = zonal_price_report(t, period_type, phase).filter(
+        F.col("lmp_dollar_per_mwh").isNotNull())
+    order = Window.partitionBy("zone").orderBy(F.col("lmp_dollar_per_mwh").desc(),
+                                               F.col("date").asc())
+    hours = F.count(F.lit(1)).over(Window.partitionBy("zone"))
+    ranked = report.select("zone", "date", "lmp_dollar_per_mwh",
+                           F.row_number().over(order).alias("rank"), hours.alias("_n"))
+    return ranked.select("zone", "date", "lmp_dollar_per_mwh", F.col("rank").cast("long"),
+                         (100.0 * F.col("rank") / F.col("_n")).alias("exceedance_pct"))
+
+
 def zonal_price_by_peak(t: Tables, period_type: str = "Interval", phase: str = "ST",
                         weekend_days=DEFAULT_WEEKEND) -> DataFrame:
     """Daily zonal price split into peak and off-peak hours."""
@@ -376,6 +393,10 @@ def battery_energy_balance_job(spark, root: str):
     return battery_energy_balance(Tables(spark, root))
 
 
+def price_duration_curve_job(spark, root: str):
+    return price_duration_curve(Tables(spark, root))
+
+
 def pivot_properties_job(spark, root: str):
     return pivot_properties(Tables(spark, root))
 

@@ -220,3 +220,12 @@ SELECT name, day, coalesce(charged_mwh, 0.0) AS charged_mwh,
        net_revenue
 FROM d
 """
+
+PRICE_DURATION_CURVE = f"""
+WITH z AS ({ZONAL_PRICE_REPORT.replace("ORDER BY date, zone", "")})
+SELECT zone, date, lmp_dollar_per_mwh,
+       row_number() OVER (PARTITION BY zone ORDER BY lmp_dollar_per_mwh DESC, date) AS rank,
+       100.0 * row_number() OVER (PARTITION BY zone ORDER BY lmp_dollar_per_mwh DESC, date)
+         / count(*) OVER (PARTITION BY zone) AS exceedance_pct
+FROM z WHERE lmp_dollar_per_mwh IS NOT NULL
+"""
