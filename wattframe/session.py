@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: naive wall-clock times are computed in UTC, AQE
 # re-plans joins and coalesces small shuffle partitions at run time, skewed join
 # partitions are split, and streaming state lives in RocksDB (on local disk, with
-# incremental checkpoints to the shared checkpoint folder) rather than in memory.
+# incremental checkpoints to the shared checkpoint folder) rather than in memory,
+# and checkpoint files of lineage cuts are removed once no DataFrame refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
