@@ -265,6 +265,30 @@ def price_duration_curve(t: Tables, period_type: str = "Interval",
                          (100.0 * F.col("rank") / F.col("_n")).alias("exceedance_pct"))
 
 
+def sample_spread_report(t: Tables, period_type: str = "Interval", phase: str = "ST",
+                         mean_sample: str = "Mean") -> DataFrame:
+    """Per unit, property and hour reported under more than one sample: the number of
+    samples with a value, their minimum, maximum and spread (maximum minus minimum),
+    and the value of the mean sample. These are the hours where the price report's
+    maximum over samples differs from the mean sample's value."""
+    series = select_series(t.series_keys, period_type, phase).select(
+        "series_id", "property_name", "child_object_name", "sample_name")
+    facts = clean_facts(t.result_values).select("series_id", "period_id", "value")
+    rows = star_join(facts, series, t.periods.select("period_id", "start_date"))
+    per_sample = (rows.groupBy("child_object_name", "property_name", "start_date", "sample_name")
+                  .agg(F.max("value").alias("value")))
+    spread = (per_sample.groupBy("child_object_name", "property_name", "start_date")
+              .agg(F.count("value").alias("samples"), F.min("value").alias("min_value"),
+                   F.max("value").alias("max_value"),
+                   F.max(F.when(F.col("sample_name") == mean_sample, F.col("value")))
+                   .alias("mean_sample_value"))
+              .filter(F.col("samples") > 1))
+    return spread.select(F.col("child_object_name").alias("name"), "property_name", "start_date",
+                         "samples", "min_value", "max_value",
+                         (F.col("max_value") - F.col("min_value")).alias("spread"),
+                         "mean_sample_value")
+
+
 def zonal_price_by_peak(t: Tables, period_type: str = "Interval", phase: str = "ST",
                         weekend_days=DEFAULT_WEEKEND) -> DataFrame:
     """Daily zonal price split into peak and off-peak hours."""
@@ -417,6 +441,10 @@ def price_duration_curve_job(spark, root: str):
     return price_duration_curve(Tables(spark, root))
 
 
+def sample_spread_report_job(spark, root: str):
+    return sample_spread_report(Tables(spark, root))
+
+
 def pivot_properties_job(spark, root: str):
     return pivot_properties(Tables(spark, root))
 

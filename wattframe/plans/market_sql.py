@@ -229,3 +229,23 @@ SELECT zone, date, lmp_dollar_per_mwh,
          / count(*) OVER (PARTITION BY zone) AS exceedance_pct
 FROM z WHERE lmp_dollar_per_mwh IS NOT NULL
 """
+
+SAMPLE_SPREAD_REPORT = """
+WITH ps AS (
+  SELECT s.child_object_name AS name, s.property_name, p.start_date, s.sample_name,
+         max(CASE WHEN isnan(r.value) THEN NULL ELSE r.value END) AS value
+  FROM result_values r
+  JOIN series_keys s USING (series_id)
+  JOIN periods p USING (period_id)
+  WHERE s.period_type_name = 'Interval' AND s.phase_name = 'ST'
+    AND s.timeslice_name = 'All Periods' AND s.parent_class_name = 'System'
+    AND s.collection_name IN ('Generators', 'Batteries')
+    AND s.child_class_name IN ('Generator', 'Battery')
+    AND s.property_name IN ('Generation', 'Price Received', 'Installed Capacity')
+  GROUP BY ALL)
+SELECT name, property_name, start_date, count(value) AS samples, min(value) AS min_value,
+       max(value) AS max_value, max(value) - min(value) AS spread,
+       max(value) FILTER (WHERE sample_name = 'Mean') AS mean_sample_value
+FROM ps GROUP BY name, property_name, start_date
+HAVING count(value) > 1
+"""
