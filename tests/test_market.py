@@ -65,3 +65,19 @@ def test_report_plan_has_no_python_and_broadcasts_dimensions(model):
     plan = market.zonal_price_report(model)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_start_ups(spark, tmp_path):
+    tables = price_model()
+    rows, schema = tables["result_values"]
+    periods, pschema = tables["periods"]
+    # GenGas1 stops at 02:00 and starts again at 03:00; GenCoal1 has a gap at 02:00.
+    extra_periods = [(102, H1 + dt.timedelta(hours=1), H1 + dt.timedelta(hours=2)),
+                     (103, H1 + dt.timedelta(hours=2), H1 + dt.timedelta(hours=3))]
+    tables["periods"] = (periods + extra_periods, pschema)
+    tables["result_values"] = (rows + [(2, 102, 0.0, 1), (2, 103, 5.0, 1), (1, 103, 7.0, 1)],
+                               schema)
+    t = Tables(spark, write_tables(spark, str(tmp_path), tables))
+    got = {r["name"]: (r["hours_reported"], r["starts"])
+           for r in market.unit_start_count(t).collect()}
+    assert got == {"GenCoal1": (3, 2), "GenGas1": (4, 2)}

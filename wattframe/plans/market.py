@@ -289,6 +289,21 @@ def sample_spread_report(t: Tables, period_type: str = "Interval", phase: str =
                          "mean_sample_value")
 
 
+def unit_start_count(t: Tables, period_type: str = "Interval", phase: str = "ST") -> DataFrame:
+    """Per unit and calendar day: hours with generation, and start-ups, the hours whose
+    generation is positive while the unit's previous hour is zero, negative or has
+    no value. The previous hour is found by an equi-join on (unit, hour - 1 hour),
+    so no unit's series is ever ordered in one task."""
+    hourly = generation_by_unit(t, period_type, phase)
+    previous = hourly.select("name", (F.col("start_date") + F.expr("INTERVAL 1 HOUR"))
+                             .alias("start_date"), F.col("generation").alias("_prev"))
+    flagged = hourly.join(previous, ["name", "start_date"], "left")
+    start = (F.col("generation") > 0) & (F.col("_prev").isNull() | (F.col("_prev") <= 0))
+    return (flagged.groupBy("name", F.to_date("start_date").alias("day"))
+            .agg(F.count("generation").alias("hours_reported"),
+                 F.count_if(start).alias("starts")))
+
+
 def zonal_price_by_peak(t: Tables, period_type: str = "Interval", phase: str = "ST",
                         weekend_days=DEFAULT_WEEKEND) -> DataFrame:
     """Daily zonal price split into peak and off-peak hours."""
@@ -445,6 +460,10 @@ def sample_spread_report_job(spark, root: str):
     return sample_spread_report(Tables(spark, root))
 
 
+def unit_start_count_job(spark, root: str):
+    return unit_start_count(Tables(spark, root))
+
+
 def pivot_properties_job(spark, root: str):
     return pivot_properties(Tables(spark, root))
 

@@ -249,3 +249,14 @@ SELECT name, property_name, start_date, count(value) AS samples, min(value) AS m
 FROM ps GROUP BY name, property_name, start_date
 HAVING count(value) > 1
 """
+
+UNIT_START_COUNT = f"""
+WITH h AS ({GENERATION_BY_UNIT}),
+f AS (
+  SELECT h.name, h.start_date, h.generation, prev.generation AS prev
+  FROM h LEFT JOIN h AS prev
+    ON prev.name = h.name AND prev.start_date + INTERVAL 1 HOUR = h.start_date)
+SELECT name, CAST(start_date AS DATE) AS day, count(generation) AS hours_reported,
+       count(*) FILTER (WHERE generation > 0 AND (prev IS NULL OR prev <= 0)) AS starts
+FROM f GROUP BY name, CAST(start_date AS DATE)
+"""
