@@ -304,6 +304,22 @@ def unit_start_count(t: Tables, period_type: str = "Interval", phase: str = "ST"
                  F.count_if(start).alias("starts")))
 
 
+def zonal_price_spread(t: Tables, period_type: str = "Interval", phase: str = "ST") -> DataFrame:
+    """Per hour with at least one priced zone: the highest and lowest generation-weighted
+    zonal price, the zones holding them (ties to the first zone name) and the spread
+    between them, a sign of congestion between regions."""
+    report = zonal_price_report(t, period_type, phase).filter(
+        F.col("lmp_dollar_per_mwh").isNotNull())
+    price, zone = F.col("lmp_dollar_per_mwh"), F.col("zone")
+    return (report.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("zones"),
+                 F.max(price).alias("max_price"),
+                 F.min_by(zone, F.struct(-price, zone)).alias("max_zone"),
+                 F.min(price).alias("min_price"),
+                 F.min_by(zone, F.struct(price, zone)).alias("min_zone"))
+            .withColumn("spread", F.col("max_price") - F.col("min_price")))
+
+
 def zonal_price_by_peak(t: Tables, period_type: str = "Interval", phase: str = "ST",
                         weekend_days=DEFAULT_WEEKEND) -> DataFrame:
     """Daily zonal price split into peak and off-peak hours."""
@@ -464,6 +480,10 @@ def unit_start_count_job(spark, root: str):
     return unit_start_count(Tables(spark, root))
 
 
+def zonal_price_spread_job(spark, root: str):
+    return zonal_price_spread(Tables(spark, root))
+
+
 def pivot_properties_job(spark, root: str):
     return pivot_properties(Tables(spark, root))
 

@@ -260,3 +260,14 @@ SELECT name, CAST(start_date AS DATE) AS day, count(generation) AS hours_reporte
        count(*) FILTER (WHERE generation > 0 AND (prev IS NULL OR prev <= 0)) AS starts
 FROM f GROUP BY name, CAST(start_date AS DATE)
 """
+
+ZONAL_PRICE_SPREAD = f"""
+WITH z AS ({ZONAL_PRICE_REPORT.replace("ORDER BY date, zone", "")})
+SELECT date, count(*) AS zones, max(lmp_dollar_per_mwh) AS max_price,
+       arg_min(zone, (-lmp_dollar_per_mwh, zone)) AS max_zone,
+       min(lmp_dollar_per_mwh) AS min_price,
+       arg_min(zone, (lmp_dollar_per_mwh, zone)) AS min_zone,
+       max(lmp_dollar_per_mwh) - min(lmp_dollar_per_mwh) AS spread
+FROM z WHERE lmp_dollar_per_mwh IS NOT NULL
+GROUP BY date
+"""
