@@ -40,7 +40,8 @@ def test_align_matches_pandas(spark, rows, mode):
         recs = [(src, z, START + dt.timedelta(hours=h), v) for z, h, v in part]
         records += recs
         frames.append(pd.DataFrame([(z, t, v) for _, z, t, v in recs],
-                                   columns=["zone", "ts", "generation"]).astype({"generation": "float64"}))
+                                   columns=["zone", "ts", "generation"]).astype(
+            {"zone": "object", "ts": "datetime64[ns]", "generation": "float64"}))
     df = spark.createDataFrame(records, "source_file string, zone string, ts timestamp_ntz, "
                                         "generation double")
     got = align_sources(df, SOURCES, mode, measures=("generation",))
