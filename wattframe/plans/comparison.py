@@ -378,15 +378,18 @@ def pivot_long_to_wide(lines: DataFrame, group_col: str = "zone", measures=MEASU
     """Per (source, ts): one column ``{measure}_{group}`` per group value and measure,
     the first non-null value in file order winning. Group values are discovered with
     a bounded distinct query."""
-    parsed = parse_lines(lines).filter(F.col("ts").isNotNull())
-    parsed = clean_floats(parsed, list(measures))
-    groups = [r[0] for r in parsed.select(group_col).distinct().orderBy(group_col)
-              .limit(max_groups + 1).collect()]
+    parsed = clean_floats(parse_lines(lines), list(measures))
+    groups = [r[0] for r in parsed.filter(F.col("ts").isNotNull()).select(group_col).distinct()
+              .orderBy(group_col).limit(max_groups + 1).collect()]
     if len(groups) > max_groups:
         raise ValueError(f"more than {max_groups} values of {group_col}; keep the data long")
     aggs = [F.min_by(F.col(m), F.when(F.col(m).isNotNull() & (F.col(group_col) == g), F.col("row_no")))
             .alias(f"{m}_{g}") for g in groups for m in measures]
-    return parsed.groupBy("source_file", "ts").agg(*aggs)
+    # Lines without a readable time are dropped after the aggregate (as in
+    # deduplication), so the time parse is not copied into a pushed-down filter.
+    timed = F.max(F.col("ts").isNotNull()).alias("_timed")
+    return (parsed.groupBy("source_file", "ts").agg(*aggs, timed)
+            .filter(F.col("_timed")).drop("_timed"))
 
 
 def summary_record(t: Tables, sources=DEFAULT_SOURCES) -> DataFrame:
