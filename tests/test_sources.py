@@ -127,3 +127,43 @@ def test_sqlite_runs_with_different_columns(spark, tmp_path):
     df = sqlite_source.scan_sqlite(spark, str(tmp_path), "t", pattern="*.db")
     assert sorted(tuple(r) for r in df.select("run", "id", "name", "price").collect()) == [
         ("new", 2, "b", 9.5), ("old", 1, "a", None)]
+
+
+def test_glob_first_root_with_a_match_wins(spark, tmp_path):
+    (tmp_path / "r1").mkdir()
+    (tmp_path / "r2" / "a").mkdir(parents=True)
+    (tmp_path / "r3").mkdir()
+    (tmp_path / "r2" / "a" / "x.csv").write_text("row_no,time_text,zone,generation\n1,,A,1.0\n")
+    (tmp_path / "r2" / "y.csv").write_text("row_no,time_text,zone,generation\n2,,B,2.0\n")
+    (tmp_path / "r3" / "z.csv").write_text("row_no,time_text,zone,generation\n3,,C,3.0\n")
+    roots = [str(tmp_path / r) for r in ("r1", "r2", "r3")]
+    got = sorted(tuple(r) for r in files.scan_glob(spark, roots, "**/*.csv", LINES).collect())
+    assert got == [("a/x.csv", 1, None, "A", 1.0), ("y.csv", 2, None, "B", 2.0)]
+    with pytest.raises(FileNotFoundError):
+        files.scan_glob(spark, [str(tmp_path / "r1")], "**/*.csv", LINES)
+
+
+def test_run_manifest_skips_invalid_entries(spark, tmp_path):
+    facts = "series_id bigint, period_id bigint, value double, data_file_id bigint"
+    for k in range(2):
+        spark.createDataFrame([(k, 10, float(k), k)], facts).write.parquet(str(tmp_path / f"run{k}"))
+    manifest = [{"Id": "", "Name": "NoId", "ParquetPath": str(tmp_path / "run0")},
+                {"Id": "r0", "Name": "Base", "ParquetPath": str(tmp_path / "run0")},
+                {"Id": "rx", "Name": "NoPath"},
+                {"Id": "r1", "Name": "High", "ParquetPath": str(tmp_path / "run1")}]
+    (tmp_path / "manifest.json").write_text(json.dumps(manifest))
+    path = str(tmp_path / "manifest.json")
+    got = sorted((r["run_id"], r["run_name"], r["series_id"])
+                 for r in results.scan_runs(spark, path).collect())
+    assert got == [("r0", "Base", 0), ("r1", "High", 1)]
+    first = [(r["run_id"], r["series_id"]) for r in results.scan_runs(spark, path, False).collect()]
+    assert first == [("r0", 0)]
+
+
+def test_union_by_name_fills_missing_columns(spark, tmp_path):
+    spark.createDataFrame([(1, "a")], "id bigint, s string").write.parquet(str(tmp_path / "p1"))
+    spark.createDataFrame([("b", 2.5, 2)], "s string, x double, id bigint").write.parquet(
+        str(tmp_path / "p2"))
+    df = files.union_by_name(spark, [str(tmp_path / "p1"), str(tmp_path / "p2")])
+    got = sorted(tuple(r) for r in df.select("id", "s", "x").collect())
+    assert got == [(1, "a", None), (2, "b", 2.5)]
