@@ -60,3 +60,17 @@ def test_same_rows_after_repartitioning_facts(spark, tables, tmp_path, name):
         df.write.parquet(os.path.join(root, f"{table}.parquet"))
     assert_same_rows(JOBS[name](Tables(spark, root)), JOBS[name](tables).toPandas(),
                      rel=1e-9, abs_tol=1e-9)
+
+
+def test_data_file_pruning_on_a_partitioned_fact_folder(spark, tables, tmp_path):
+    from wattframe.sources.results import scan_partitioned_parquet
+    root = str(tmp_path)
+    (tables.result_values.withColumnRenamed("data_file_id", "dataFileId")
+     .write.partitionBy("dataFileId").parquet(f"{root}/data"))
+    tables.series_keys.write.parquet(f"{root}/fullkeyinfo")
+    tables.periods.write.parquet(f"{root}/period")
+    folder = scan_partitioned_parquet(spark, root)
+    args = (folder.facts, folder.series, folder.periods, ["Generators"], ["Generation"])
+    pruned = extract.extract_results(*args, prune_data_files=True)
+    assert "dynamicpruning" in _plan(pruned).lower()
+    assert_same_rows(pruned, extract.extract_results(*args).toPandas())

@@ -23,14 +23,16 @@ def clean_facts(result_values: DataFrame) -> DataFrame:
                                 "data_file_id")
 
 
-def star_join(facts: DataFrame, series: DataFrame, periods: DataFrame) -> DataFrame:
-    """Inner join of facts to series on ``series_id`` and periods on ``period_id``.
+def star_join(facts: DataFrame, series: DataFrame, periods: DataFrame,
+              series_keys=("series_id",)) -> DataFrame:
+    """Inner join of facts to series on ``series_keys`` (``series_id``, optionally with
+    ``data_file_id`` for partition pruning) and to periods on ``period_id``.
 
     Repeated facts stay repeated; facts naming an unknown series or period drop.
     Callers project ``series`` and ``periods`` to the columns they need first.
     """
     return (facts
-            .join(bounded_broadcast(series), "series_id")
+            .join(bounded_broadcast(series), list(series_keys))
             .join(bounded_broadcast(periods), "period_id"))
 
 

@@ -62,12 +62,18 @@ def project_results(joined: DataFrame) -> DataFrame:
 def extract_results(result_values: DataFrame, series_keys: DataFrame, periods: DataFrame,
                     collection_names, property_names, phase_name=None, period_type_name=None,
                     child_object_category_name=None, child_object_name=None, sample_name=None,
-                    model_name=None, start_date=None, end_date=None) -> DataFrame:
+                    model_name=None, start_date=None, end_date=None,
+                    prune_data_files: bool = False) -> DataFrame:
     """Facts of the series passing every value list, in periods within the date range.
 
     Each list keeps a series whose column equals any entry ignoring case; entries
     with ``*`` or ``?`` are whole-name wildcards; ``None`` matches null; an empty
     or missing list means no filter. Collection and property lists are required.
+
+    With ``prune_data_files`` facts are also matched on ``data_file_id``: when the
+    fact table is partitioned by data file, dynamic partition pruning then reads
+    only the data files that hold a selected series. Use it only where each fact's
+    data file is the one its series names.
     """
     check_inputs({"result_values": result_values, "series_keys": series_keys,
                   "periods": periods})
@@ -79,15 +85,17 @@ def extract_results(result_values: DataFrame, series_keys: DataFrame, periods: D
         "child_object_category_name": child_object_category_name,
         "child_object_name": child_object_name, "sample_name": sample_name,
         "model_name": model_name})
+    keys = ["series_id", "data_file_id"] if prune_data_files else ["series_id"]
     series = series_keys.filter(cond).select(
-        "series_id", "phase_name", "period_type_name", "child_object_category_name",
+        *keys, "phase_name", "period_type_name", "child_object_category_name",
         "child_object_name", "property_name", "sample_name", "unit_value", "model_name")
     per = periods.select("period_id", "start_date", "end_date")
     pcond = date_range_condition(start_date, end_date)
     if pcond is not None:
         per = per.filter(pcond)
-    facts = clean_facts(result_values).select("series_id", "period_id", "value")
-    return project_results(star_join(facts, series, per.select("period_id", "start_date")))
+    facts = clean_facts(result_values).select(*keys, "period_id", "value")
+    return project_results(star_join(facts, series, per.select("period_id", "start_date"),
+                                     series_keys=keys))
 
 
 def extract_results_job(spark: SparkSession, root: str, output: str | None = None,
