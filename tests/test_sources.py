@@ -167,3 +167,10 @@ def test_union_by_name_fills_missing_columns(spark, tmp_path):
     df = files.union_by_name(spark, [str(tmp_path / "p1"), str(tmp_path / "p2")])
     got = sorted(tuple(r) for r in df.select("id", "s", "x").collect())
     assert got == [(1, "a", None), (2, "b", 2.5)]
+
+
+def test_csv_with_a_known_encoding_skips_detection(spark, tmp_path):
+    p = tmp_path / "l.csv"
+    p.write_bytes("row_no,time_text,zone,generation\n1,,Gävle,1.0\n".encode("latin-1"))
+    got = files.scan_csv(spark, [str(p)], LINES, encoding="ISO-8859-1").first()
+    assert got["zone"] == "Gävle"
