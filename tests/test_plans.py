@@ -74,3 +74,10 @@ def test_data_file_pruning_on_a_partitioned_fact_folder(spark, tables, tmp_path)
     pruned = extract.extract_results(*args, prune_data_files=True)
     assert "dynamicpruning" in _plan(pruned).lower()
     assert_same_rows(pruned, extract.extract_results(*args).toPandas())
+
+
+@pytest.mark.parametrize("name", ["zonal_price_report", "compare_model_generation",
+                                  "unit_revenue_report", "extract_results"])
+def test_fact_table_is_scanned_once(tables, name):
+    plan = _plan(JOBS[name](tables))
+    assert plan.count("result_values.parquet") == 1, plan
