@@ -20,13 +20,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: How byte-level BPE splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level BPE splits a text before merging, without backtracking.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Letters and signs whose class is the same in every edition of Unicode in use.
-SETTLED = re.compile("[^\u0000-ɏΑ-Ρα-ωА-я‐-‧€]")
+UNSETTLED = re.compile("[^\u0000-ɏΑ-Ρα-ωА-я‐-‧€]")
 LEAF_CHARS = 16_384
 
 
+def _settled(text: str) -> bool:
+    try:
+        text.encode("latin-1")  # much faster than the search, and true of most texts
+        return True
+    except UnicodeEncodeError:
+        return not UNSETTLED.search(text)
+
+
 def _byte_letters() -> dict[str, int]:
     """The letter by which a byte-level vocabulary writes each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -62,7 +70,7 @@ class BpeCodec:
                                       special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        if SETTLED.search(text) or any(s in text for s in self.specials):
+        if not _settled(text) or any(s in text for s in self.specials):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4")
         return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)

@@ -110,14 +110,13 @@ def _usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k largest scores, ties to smaller ids. Rounding makes equal vectors tie."""
+def _best(places: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k largest scores, ties to the first. Rounding makes equal vectors tie."""
     scores = np.round(scores, 12)
-    if len(ids) > k:
+    if len(places) > k:
         kept = scores >= -np.partition(-scores, k - 1)[k - 1]
-        ids, scores = ids[kept], scores[kept]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
+        places, scores = places[kept], scores[kept]
+    return places[np.lexsort((places, -scores))[:k]]
 
 
 def _search(k: int):
@@ -125,6 +124,7 @@ def _search(k: int):
     def run(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(rows) and len(queries):
+            rows = rows.sort_values("vec_id")  # so that ties go to smaller ids
             vectors, ids = np.stack(rows["vector"]).astype(float), rows["vec_id"].to_numpy()
             leaf = rows["leaf"].to_numpy()
             for start in range(0, len(queries), 256):
@@ -133,7 +133,7 @@ def _search(k: int):
                 products = points @ vectors.T
                 for q, point, leaves, scores in zip(part["query_id"], points, part["leaves"], products):
                     near = np.flatnonzero(np.isin(leaf, leaves) & (ids != q))
-                    chosen, _ = _best(near, scores[near], k) if len(near) else (near, None)
+                    chosen = _best(near, scores[near], k)
                     exact = (vectors[chosen] * point).sum(axis=1)
                     found += zip([q] * len(chosen), ids[chosen], exact)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
