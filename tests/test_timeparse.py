@@ -27,6 +27,10 @@ T = dt.datetime
     ("n/a", None),
     ("", None),
     ("202401", None),
+    ("2024-01-dd", None),
+    ("dddd-dd-dd", None),
+    ("d/d/dddd", None),
+    ("2024-01-01 05:00:0d", None),
     (None, None),
 ])
 def test_written_forms(spark, text, expected):

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 # Accepted written forms, tried in this order; each must match the whole (trimmed)
 # text: yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, yyyy-MM-dd HH:mm, yyyy-MM-dd,
 # M/d/yyyy H:mm and M/d/yyyy (month first; one- or two-digit month, day and hour).
-# A form is recognised by the text's shape with every digit written as ``d``; the
-# ISO forms have one exact shape each.
+# A form is recognised by the text's shape with every digit written as ``d`` (and a
+# ``d`` of the text as ``?``); the ISO forms have one exact shape each.
 ISO_SHAPES = ("dddd-dd-dd dd:dd:dd", "dddd-dd-ddTdd:dd:dd", "dddd-dd-dd dd:dd", "dddd-dd-dd")
 MONTH_FIRST_SHAPE = r"^d{1,2}/d{1,2}/dddd( d{1,2}:dd)?$"
 
 
 def _time_from_parts(shape: Column, parts: Column) -> Column:
     def part(i):
-        return F.get(parts, i).cast("int")
+        return F.get(parts, i).try_cast("int")
 
     iso = shape.isin(list(ISO_SHAPES))
     month_first = shape.rlike(MONTH_FIRST_SHAPE)
@@ -38,7 +38,7 @@ def _time_from_parts(shape: Column, parts: Column) -> Column:
 
 def _shape_and_parts(c: Column | str) -> tuple[Column, Column]:
     text = F.trim(F.col(c) if isinstance(c, str) else c)
-    return F.regexp_replace(text, "[0-9]", "d"), F.split(text, "[^0-9]+")
+    return F.translate(text, "d0123456789", "?dddddddddd"), F.split(text, "[^0-9]+")
 
 
 def parse_time_text(c: Column | str) -> Column:
