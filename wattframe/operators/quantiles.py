@@ -1,12 +1,12 @@
 """Exact quantiles per group without gathering any group in one task.
 
-Spark's exact ``percentile`` merges all values of a group in one task. Here values
-are range-partitioned and sorted by ``(group, value)`` across all tasks, each row's
-global rank is computed from per-partition counts (a table with one row per
-partition), and only the rows at the needed ranks are fetched by an equi-join on
-the rank. A group holding a third of all rows spreads over many tasks like any
-other. The sorted, ranked values are checkpointed to the shared checkpoint folder
-so partition positions are fixed before ranks are derived from them.
+Spark's exact ``percentile`` merges all values of a group in one task. Here equal
+values are first counted, so a value that fills half of a series is one row. The
+distinct values are range-partitioned and sorted by ``(group, value)`` across all
+tasks, and running counts give the ranks that each value covers. A group holding a
+third of all rows spreads over many tasks like any other. The sorted values are
+checkpointed to the shared checkpoint folder so partition positions are fixed before
+ranks are derived from them.
 
 Quantiles interpolate linearly between order statistics: for probability p over n
 values, h = p * (n - 1) and q = x[floor h] + (h - floor h) * (x[ceil h] - x[floor h]).
@@ -21,20 +21,23 @@ from wattframe.operators.sizing import bounded_broadcast
 
 
 def ranked_values(df: DataFrame, keys, value_col: str, partitions: int | None = None) -> DataFrame:
-    """Non-null values with their 0-based global rank in ``(keys, value)`` order."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select(*keys, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    """Distinct non-null values with the 0-based global ranks they cover in ``(keys, value)``
+    order: from ``_from`` up to, but without, ``_to``."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vals = (df.select(*keys, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_cnt")))
     placed = (vals.repartitionByRange(n, *keys, "_v").sortWithinPartitions(*keys, "_v")
-              .select(*keys, "_v", F.spark_partition_id().alias("_pid"),
+              .select(*keys, "_v", "_cnt", F.spark_partition_id().alias("_pid"),
                       F.monotonically_increasing_id().alias("_mid")))
     placed = placed.checkpoint(eager=True)
-    placed = placed.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    return (placed.join(F.broadcast(offsets), "_pid")
-            .select(*keys, "_v", (F.col("_off") + F.col("_local")).alias("_rank")))
+    offsets = placed.groupBy("_pid").agg(F.sum("_cnt").alias("_sum")).select(
+        "_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    upto = F.sum("_cnt").over(Window.partitionBy("_pid").orderBy("_mid")
+                              .rowsBetween(Window.unboundedPreceding, 0))
+    return (placed.withColumn("_upto", upto).join(F.broadcast(offsets), "_pid")
+            .select(*keys, "_v", (F.col("_off") + F.col("_upto") - F.col("_cnt")).alias("_from"),
+                    (F.col("_off") + F.col("_upto")).alias("_to")))
 
 
 def exact_quantiles(df: DataFrame, keys, value_col: str, probs: dict[str, float],
@@ -43,24 +46,24 @@ def exact_quantiles(df: DataFrame, keys, value_col: str, probs: dict[str, float]
     ``probs`` (output name -> probability)."""
     keys = list(keys)
     ranked = ranked_values(df, keys, value_col, partitions)
-    groups = ranked.groupBy(*keys).agg(F.min("_rank").alias("_start"),
-                                       F.count(F.lit(1)).alias("_n"))
-    targets = groups.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(name).alias("_q"),
-                 (F.lit(p) * (F.col("_n") - 1)).alias("_h"), F.col("_start").alias("_s"))
-        for name, p in probs.items()])))
-    targets = targets.select(*keys, "_q", "_h",
-                             (F.col("_s") + F.floor("_h")).cast("long").alias("_lo"),
-                             (F.col("_s") + F.ceil("_h")).cast("long").alias("_hi"))
-    wanted = (targets.select(F.col("_lo").alias("_rank"))
-              .union(targets.select(F.col("_hi").alias("_rank"))).distinct())
-    picked = ranked.join(bounded_broadcast(wanted), "_rank").select("_rank", "_v")
-    lo = picked.select(F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    q = (targets.join(lo, "_lo").join(hi, "_hi")
-         .withColumn("_val", F.col("_vlo") + (F.col("_h") - F.floor("_h")) * (F.col("_vhi") - F.col("_vlo"))))
-    return (q.groupBy(*keys)
-            .agg(*[F.max(F.when(F.col("_q") == name, F.col("_val"))).alias(name) for name in probs]))
+    groups = ranked.groupBy(*keys).agg(F.min("_from").alias("_start"), F.max("_to").alias("_end"))
+    same = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    groups = groups.select(*[F.col(k).alias(f"_group_{k}") for k in keys], "_start", "_end")
+    rows = ranked.join(bounded_broadcast(groups), same)
+
+    def place(p: float):
+        return F.lit(p) * (F.col("_end") - F.col("_start") - 1)
+
+    def value_at(rank):
+        at = F.col("_start") + rank
+        return F.max(F.when((F.col("_from") <= at) & (at < F.col("_to")), F.col("_v")))
+
+    found = rows.groupBy(*keys, "_start", "_end").agg(*[
+        value_at(near(place(p))).alias(f"{side}{name}")
+        for name, p in probs.items() for side, near in (("_lo_", F.floor), ("_hi_", F.ceil))])
+    return found.select(*keys, *[
+        (F.col(f"_lo_{name}") + (place(p) - F.floor(place(p))) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")))
+        .alias(name) for name, p in probs.items()])
 
 
 def approx_quantiles(df: DataFrame, keys, value_col: str, probs: dict[str, float],
