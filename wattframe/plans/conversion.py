@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.sources import fs
-from wattframe.sources.files import csv_reader_options
+from wattframe.sources.files import csv_reader_options, utf8_validity
 from wattframe.sources.sinks import csv_options, write_csv, write_parquet
 from wattframe.sources.sqlite import catalog, scan_sqlite
 
@@ -54,10 +54,13 @@ def csv_to_parquet(spark: SparkSession, in_root: str, out_root: str, codec: str
                    pattern: str = "*.csv", workers: int = DEFAULT_WORKERS) -> DataFrame:
     """Convert every CSV under ``in_root`` to Parquet at the same relative path under
     ``out_root`` (``.csv`` becomes ``.parquet``), each file with its own inferred
-    schema. Returns ``(path, status, rows_in, rows_out)`` per input file; a failed
+    schema, read as Latin-1 when it is not valid UTF-8. Returns ``(path, status,
+    rows_in, rows_out)`` per input file; a failed
     file does not stop the others."""
     def convert(path, rel):
         opts = {**csv_reader_options(), "mode": "FAILFAST", "inferSchema": "true"}
+        if not all(utf8_validity(spark, [path]).values()):
+            opts["encoding"] = "ISO-8859-1"
         df = spark.read.options(**opts).csv(path)
         out = f"{out_root.rstrip('/')}/{_swap_extension(rel, '.parquet')}"
         rows_in = write_parquet(df, out, codec)
@@ -93,7 +96,8 @@ def sqlite_to_parquet(spark: SparkSession, paths, out_root: str, run_col: str =
         df = scan_sqlite(spark, paths, table, run_col=run_col, tables=cat)
         out = f"{out_root.rstrip('/')}/{table}"
         write_parquet(df, out, codec, partition_by=[run_col])
-        written = (spark.read.parquet(out).groupBy(run_col).count()
+        # The declared schema keeps run names such as 007 as text.
+        written = (spark.read.schema(df.schema).parquet(out).groupBy(run_col).count()
                    .select(F.lit(table).alias("table_name"),
                            F.col(run_col).cast("string").alias("run"),
                            F.col("count").alias("rows")))
