@@ -16,7 +16,7 @@ from wattframe.operators.filters import date_range_condition
 from wattframe.operators.star import clean_facts, star_join
 from wattframe.session import work_path
 from wattframe.sources.sinks import write_parquet
-from wattframe.sources.tables import Tables
+from wattframe.sources.tables import Tables, missing_inputs
 
 REQUIRED_COLUMNS = {
     "result_values": ["series_id", "period_id", "value"],
@@ -104,6 +104,8 @@ def extract_results_job(spark: SparkSession, root: str, output: str | None = Non
                         **filters) -> DataFrame:
     """Run the extract over the tables in ``root``, write it as Parquet and return
     the written table; fails when no row matches."""
+    if problems := missing_inputs(spark, root, REQUIRED_COLUMNS):
+        raise ValueError("; ".join(problems))
     t = Tables(spark, root)
     df = extract_results(t.result_values, t.series_keys, t.periods,
                          list(collection_names), list(property_names), **filters)

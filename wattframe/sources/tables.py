@@ -6,6 +6,7 @@ table costs no schema-inference job; any other name is read with inference.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The data model: result facts and their dimensions, the model graph and its
@@ -31,10 +32,13 @@ TABLE_SCHEMAS = {
                     "child_class_id bigint"),
     "tech_lookup": "category_name string, technology string",
     "property_names": "property_id bigint, lang_id bigint, name string",
+    "node_result_values": "series_id bigint, period_id bigint, value double, data_file_id bigint",
     "comparison_inputs": ("row_no bigint, source_file string, time_text string, zone string, "
                           "generation double, price double, load double"),
 }
 
+TABLE_SCHEMAS["node_series_keys"] = TABLE_SCHEMAS["series_keys"]
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet`` (a file or a folder of part files)."""
@@ -44,6 +48,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def missing_inputs(spark: SparkSession, root: str, required: dict[str, list[str]]) -> list[str]:
+    """What the files under ``root`` lack: every absent table, and every absent column.
+
+    Looks at the files' own schemas, because a declared schema reads an absent column as
+    null.
+    """
+    problems = []
+    for name, columns in required.items():
+        try:
+            have = set(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").columns)
+        except AnalysisException:
+            problems.append(f"missing input {name}")
+            continue
+        problems += [f"{name} lacks column {c}" for c in columns if c not in have]
+    return problems
+
+
 class Tables:
     """Lazy accessor for the named tables under one folder.
 
