@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattframe.functions.cleaning import clean_floats
+from wattframe.functions.cleaning import clean_floats, nan_to_null
 from wattframe.functions.timeparse import with_parsed_time
 from wattframe.operators import ordered, stats
 from wattframe.operators.series import (
@@ -101,7 +101,7 @@ def value_columns(lines: DataFrame, time_column: str = "time_text",
               and c.lower() not in TIME_PART_NAMES]
     sources = lines.select(source_col).distinct()
     if not chosen:
-        names = [r[source_col] for r in sources.limit(20).collect()]
+        names = [r[source_col] for r in sources.orderBy(source_col).collect()]
         raise ValueError(f"no value columns in sources: {', '.join(names)}")
     structs = [F.struct(F.lit(c).alias("column"), F.lit(i).alias("position"))
                for i, c in enumerate(chosen, start=1)]
@@ -368,21 +368,19 @@ def interpolate(t: Tables) -> DataFrame:
 
 
 def drop_missing(t: Tables) -> DataFrame:
-    lines = clean_floats(parse_lines(t.comparison_inputs), list(MEASURES))
+    """Lines whose time, zone and measures are all present; NaN counts as missing."""
+    lines = parse_lines(t.comparison_inputs).withColumns({m: nan_to_null(m) for m in MEASURES})
     return (lines.select("source_file", "row_no", "zone", "ts", *MEASURES)
             .na.drop("any", subset=["ts", "zone", *MEASURES]))
 
 
-def pivot_long_to_wide(lines: DataFrame, group_col: str = "zone", measures=MEASURES,
-                       max_groups: int = 10_000) -> DataFrame:
+def pivot_long_to_wide(lines: DataFrame, group_col: str = "zone", measures=MEASURES) -> DataFrame:
     """Per (source, ts): one column ``{measure}_{group}`` per group value and measure,
-    the first non-null value in file order winning. Group values are discovered with
-    a bounded distinct query."""
+    the first non-null value in file order winning. The distinct group values become
+    column names, so there should be no more of them than a table can have columns."""
     parsed = clean_floats(parse_lines(lines), list(measures))
     groups = [r[0] for r in parsed.filter(F.col("ts").isNotNull()).select(group_col).distinct()
-              .orderBy(group_col).limit(max_groups + 1).collect()]
-    if len(groups) > max_groups:
-        raise ValueError(f"more than {max_groups} values of {group_col}; keep the data long")
+              .orderBy(group_col).collect()]
     aggs = [F.min_by(F.col(m), F.when(F.col(m).isNotNull() & (F.col(group_col) == g), F.col("row_no")))
             .alias(f"{m}_{g}") for g in groups for m in measures]
     # Lines without a readable time are dropped after the aggregate (as in

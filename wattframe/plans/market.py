@@ -355,20 +355,15 @@ def lookup_with_default(t: Tables, unit_class_ids=(2, 3)) -> DataFrame:
 BASE_MODEL = "Base 2024"
 
 
-# Most alternative models scored in one pass; model names come from the series
-# dimension, like the values of a pivot.
-MAX_MODELS = 1_000
-
-
 def compare_model_generation(t: Tables, base_model: str = BASE_MODEL,
                              period_type: str = "Interval", phase: str = "ST",
                              sample: str = "Mean") -> DataFrame:
     """Per unit and alternative model: accuracy of its hourly generation against the
     base model.
 
-    One pass over the facts: per (unit, hour), the base value and each alternative
-    model's value are maxima in a single aggregate (partial aggregation map-side),
-    then unpivoted to (unit, model, a, b) rows and scored per (unit, model).
+    One pass over the facts: each model's value is the maximum per (unit, hour, model),
+    and the base model's is attached within each (unit, hour), however many models
+    there are.
     """
     series = t.series_keys.filter(
         (F.col("property_name") == GENERATION) & (F.col("period_type_name") == period_type)
@@ -376,26 +371,15 @@ def compare_model_generation(t: Tables, base_model: str = BASE_MODEL,
         & (F.col("sample_name") == sample))
     series = series.select("series_id", F.col("child_object_name").alias("unit"),
                            F.col("model_name").alias("model"))
-    models = [r["model"] for r in series.filter(F.col("model") != base_model)
-              .select("model").distinct().orderBy("model").limit(MAX_MODELS + 1).collect()]
-    if len(models) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} alternative models")
     units_models = series.select("unit", "model").distinct()
     base_units = units_models.filter(F.col("model") == base_model).select("unit")
     pairs = units_models.filter(F.col("model") != base_model).join(base_units, "unit", "left_semi")
-    metric_schema = ("unit string, model string, valid_points bigint, mae double, rmse double, "
-                     "max_error double, mean_bias double, total_delta double")
-    if not models:
-        return t.spark.createDataFrame([], metric_schema)
     facts = clean_facts(t.result_values).select("series_id", "period_id", "value")
     joined = star_join(facts, series, t.periods.select("period_id", "start_date"))
-    value, model = F.col("value"), F.col("model")
-    hourly = joined.groupBy("unit", "start_date").agg(
-        F.max(F.when(model == base_model, value)).alias("a"),
-        *[F.max(F.when(model == m, value)).alias(f"_b{i}") for i, m in enumerate(models)])
-    sides = hourly.select("unit", "a", F.inline(F.array(*[
-        F.struct(F.lit(m).alias("model"), F.col(f"_b{i}").alias("b"))
-        for i, m in enumerate(models)])))
+    base = F.max(F.when(F.col("model") == base_model, F.col("b")))
+    sides = (joined.groupBy("unit", "start_date", "model").agg(F.max("value").alias("b"))
+             .withColumn("a", base.over(Window.partitionBy("unit", "start_date")))
+             .filter(F.col("model") != base_model))
     both = sides.filter(F.col("a").isNotNull() & F.col("b").isNotNull())
     err = F.col("b") - F.col("a")
     metrics = both.groupBy("unit", "model").agg(
