@@ -14,11 +14,11 @@ import pytest
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck
 from wattframe.plans import (
-    comparison, comparison_sql, extract, loading, loading_sql, market, market_sql, results,
-    results_sql)
+    comparison, comparison_sql, extract, loading, loading_sql, market, market_sql, regional,
+    regional_sql, results, results_sql)
 
 PAIRS = [(market_sql, [market]), (results_sql, [results, extract]),
-         (comparison_sql, [comparison]), (loading_sql, [loading])]
+         (comparison_sql, [comparison]), (loading_sql, [loading]), (regional_sql, [regional])]
 
 
 def _cases():
