@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import SCHEMA, documents, row, words
@@ -51,3 +52,19 @@ def test_any_boundary_finds_the_same_groups(spark, monkeypatch):
         monkeypatch.setattr(jaccard, "choose_boundary", lambda *_: boundary)
         found = jaccard.near_duplicates(spark.createDataFrame(rows, SCHEMA), 2, 80).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 2, 80)
+
+
+def test_parities_never_claim_more_than_the_difference():
+    rng = np.random.default_rng(4)
+    pool = rng.integers(0, 2 ** 63, 3000).astype(np.uint64)
+    for _ in range(200):
+        a, b = (np.unique(rng.choice(pool, rng.integers(0, 1500))) for _ in range(2))
+        least = jaccard.least_difference(jaccard.parities(a), jaccard.parities(b))
+        assert least <= len(np.setxor1d(a, b))
+    assert jaccard.least_difference(jaccard.parities(pool[:900]), jaccard.parities(pool[1000:1900])) > 400
+
+
+def test_picked_documents_hold_all_that_are_wanted(spark):
+    docs = spark.range(-3000, 3000).selectExpr("id as doc_id", "'x' as text")
+    picked = {r.doc_id for r in jaccard._picked(docs, docs.filter("doc_id % 7 = 0").select("doc_id")).collect()}
+    assert {k for k in range(-3000, 3000) if k % 7 == 0} <= picked and len(picked) < 900

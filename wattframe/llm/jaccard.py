@@ -33,8 +33,9 @@ CELLS, BLOCKS = 1 << 18, 16
 POSTING_COST = 4
 #: Sizes for which enumerating subsets is considered.
 SUBSET_SIZES = 40
-#: Cells by which documents are picked before their sets are moved.
-PICKED_CELLS = 1 << 18
+#: Cells by which documents are picked before their sets are moved: one bit each, in
+#: bitmaps of the size that Spark builds. A document picked in error only costs its move.
+BITMAP_BITS, BITMAPS = 1 << 15, 1 << 11
 
 
 def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
@@ -42,6 +43,25 @@ def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(windows(hashes.of(spaced_words(text)), size))
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """One bit per cell, at least as many cells as shingles: whether it holds an odd number."""
+    cells = 1 << max(6, int(len(shingles)).bit_length())
+    held = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of shingles that the sets behind two parities differ in at least.
+
+    A shingle that both sets hold changes the same bit in both, so every unequal bit needs a
+    shingle of its own. The wider parities are folded to the width of the narrower.
+    """
+    a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    width = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def least_overlap(percent: int, a: int, b: int) -> int:
     """Smallest common size at which sets of sizes a and b reach the similarity."""
     return -(-percent * (a + b) // (100 + percent))
@@ -113,8 +133,8 @@ def _keys(size: int, percent: int, boundary: int, counts):
                                              for x in combinations(range(n), n - c)], np.uint64)
                         subsets.append(mix(parts.sum(dtype=np.uint64) - left_out + np.uint64(c)))
                 keys = np.concatenate([lists, *subsets]).view(np.int64)
-                rows.append((doc, n, len(lists), keys))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "n_lists", "keys"])
+                rows.append((doc, n, len(lists), keys, parities(s)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "n_lists", "keys", "parities"])
     return run
 
 
@@ -125,12 +145,35 @@ def _fits(percent: int, n_a: str, at_a: str, n_b: str, at_b: str) -> Column:
     return possible * (100 + percent) >= (n_a + n_b) * percent
 
 
+def _alike(pairs: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+    """The pairs `a`, `b` that may reach the similarity by the parities of their sets."""
+    @F.pandas_udf("boolean")
+    def possible(n: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(x, y) * (100 + percent) <= both * (100 - percent)
+                          for both, x, y in zip(n, a, b)], dtype=bool)
+
+    sketches = keyed.select("doc_id", "n", "parities")
+    return (pairs.join(sketches.toDF("a", "n_a", "parities_a"), "a")
+            .join(sketches.toDF("b", "n_b", "parities_b"), "b")
+            .filter(possible(F.col("n_a") + F.col("n_b"), "parities_a", "parities_b")).select("a", "b"))
+
+
+def _picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in `ids`, and few others, without moving any text.
+
+    The ids are broadcast as bitmaps of their hashes, at most 8 MB however many they are.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS * BITMAPS))
+    place = {"bitmap": F.floor(cell / BITMAP_BITS), "bit": cell % BITMAP_BITS}
+    bitmaps = staged(ids.toDF("doc_id").withColumns(place).groupBy("bitmap")
+                     .agg(F.bitmap_construct_agg("bit").alias("bits")), "bitmaps")
+    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
+    return (docs.withColumns(place).join(F.broadcast(bitmaps), "bitmap")
+            .filter(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(docs.columns))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs `a`, `b` whose sets reach the similarity, by comparing the whole sets."""
-    cell = lambda c: F.pmod(F.xxhash64(c), F.lit(PICKED_CELLS))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    picked = staged(ids.select(cell("id").alias("cell")).distinct(), "cells")
-
     @F.pandas_udf("binary")
     def as_set(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = WordHashes()
@@ -146,9 +189,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    # At most PICKED_CELLS narrow rows are broadcast, however many documents there are.
-    sets = staged(docs.withColumn("cell", cell("doc_id")).join(F.broadcast(picked), "cell", "left_semi")
-                  .select("doc_id", as_set("text").alias("shingles")), "sets")
+    ids = pairs.select(F.explode(F.array("a", "b")))
+    sets = staged(_picked(docs, ids).select("doc_id", as_set("text").alias("shingles")), "sets")
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .filter(similar("set_a", "set_b")).select("a", "b"))
 
@@ -182,7 +224,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     boundary = choose_boundary(percent, {r.n: r["count"] for r in small})
 
     keyed = docs.mapInPandas(_keys(shingle_words, percent, boundary, shared),
-                             f"doc_id {kind}, n int, n_lists int, keys array<long>")
+                             f"doc_id {kind}, n int, n_lists int, keys array<long>, parities binary")
     keyed = staged(keyed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "keys")
     lists = (keyed.select("doc_id", "n", "n_lists", F.posexplode("keys").alias("at", "key"))
              .select("doc_id", "n", "key", F.when(F.col("at") < F.col("n_lists"), F.col("at"))
@@ -196,7 +238,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                                        & _fits(percent, "n", "at", "lead_n", "lead_at"))
                    .select(F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b"))
                    .distinct(), "pairs")
-    links = staged(_linked(first, docs, shingle_words, percent), "links")
+    alike = staged(_alike(first, keyed, percent), "alike")
+    links = staged(_linked(alike, docs, shingle_words, percent), "links")
     labels = connected_components(links)
 
     # Lists whose sets are not all connected yet: compare what may still link two groups.
@@ -212,7 +255,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                        & _fits(percent, "n", "at", "n_b", "at_b"))
              .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b"))
              .distinct().join(first, ["a", "b"], "left_anti"))
-    more = staged(_linked(staged(pairs, "pairs"), docs, shingle_words, percent), "links")
+    alike = staged(_alike(pairs, keyed, percent), "alike")
+    more = staged(_linked(alike, docs, shingle_words, percent), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
