@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wattframe.llm.components import connected_components
 from wattframe.llm.staging import staged
-from wattframe.llm.words import WordHashes, mix, spaced_words, windows
+from wattframe.llm.words import WordHashes, mix, slices, spaced_words, windows
 
 #: Counters that estimate how common a shingle is. They only order shingles: collisions
 #: cost comparisons, never links.
@@ -94,7 +94,7 @@ def _profile(size: int):
     """Size and digest of each set, and how often each cell of shingles occurs."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, counts = WordHashes(), np.zeros(CELLS, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(t, size, hashes) for t in batch["text"]]
             cells = (np.concatenate([*sets, np.zeros(0, np.uint64)]) % np.uint64(CELLS)).astype(np.int64)
             counts += np.bincount(cells, minlength=CELLS)
@@ -118,7 +118,7 @@ def _keys(size: int, percent: int, boundary: int, counts):
     """Keys under which a set can meet its partners: rare shingles first, then subsets."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, common = WordHashes(), counts.value
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 s = shingle_set(text, size, hashes)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattframe.llm.bpe import codec, read_tokenizer
 from wattframe.llm.staging import staged
-from wattframe.llm.words import mix
+from wattframe.llm.words import mix, slices
 
 END_ID = 1
 SEQUENCE = 2048
@@ -62,7 +62,7 @@ def _tokens(spec):
         bpe, directions = codec(spec.value), _directions()
         bucket = (mix(np.arange(len(bpe.pieces), dtype=np.uint64)) % np.uint64(BUCKETS)).astype(np.int64)
         pack = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(bpe.encode(text) if text else np.zeros(0, "<u4"), END_ID).astype("<u4")
@@ -104,7 +104,7 @@ def in_curve_order(tokens: DataFrame) -> DataFrame:
 def _pieces(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc, n, packed, begin in zip(batch["doc_id"], batch["n"], batch["ids"], batch["begin"]):
                 ids, start = unpack.decompress(packed), 0

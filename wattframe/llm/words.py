@@ -6,7 +6,10 @@ and on every machine, so a lost task can be run again anywhere.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -15,6 +18,13 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that a task holds the results of few texts at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows]
+
+
 class WordHashes(dict):
     """Hash of each word, remembered up to a fixed number of words."""
 
