@@ -15,9 +15,9 @@ from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck
 from wattframe.plans import (
     comparison, comparison_sql, extract, loading, loading_sql, market, market_sql, regional,
-    regional_sql, results, results_sql)
+    regional_sql, results, results_sql, runs)
 
-PAIRS = [(market_sql, [market]), (results_sql, [results, extract]),
+PAIRS = [(market_sql, [market]), (results_sql, [results, extract, runs]),
          (comparison_sql, [comparison]), (loading_sql, [loading]), (regional_sql, [regional])]
 
 

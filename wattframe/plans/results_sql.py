@@ -129,3 +129,27 @@ SELECT series_id, child_object_name, unit_value, property_name FROM series_keys
 WRITE_CSV = """
 SELECT object_id, class_id, category_id, name, description FROM objects
 """
+
+# Unit results against node results: every series of either run, its points and changes.
+DIFF_RESULT_RUNS = """
+WITH k AS (
+    SELECT DISTINCT 'a' AS run, series_id, child_object_id, property_name, phase_name,
+           period_type_name, timeslice_name, sample_name, model_name FROM series_keys
+    UNION ALL
+    SELECT DISTINCT 'b', series_id, child_object_id, property_name, phase_name,
+           period_type_name, timeslice_name, sample_name, model_name FROM node_series_keys),
+f AS (
+    SELECT 'a' AS run, series_id, period_id, CASE WHEN NOT isnan(value) THEN value END AS v FROM result_values
+    UNION ALL
+    SELECT 'b', series_id, period_id, CASE WHEN NOT isnan(value) THEN value END FROM node_result_values),
+p AS (
+    SELECT k.* EXCLUDE (run, series_id), f.period_id, max(f.v) FILTER (k.run = 'a') AS a,
+           max(f.v) FILTER (k.run = 'b') AS b, bool_or(k.run = 'a') AS in_a, bool_or(k.run = 'b') AS in_b
+    FROM k LEFT JOIN f ON f.run = k.run AND f.series_id = k.series_id GROUP BY ALL)
+SELECT child_object_id, property_name, phase_name, period_type_name, timeslice_name, sample_name, model_name,
+       CASE WHEN bool_or(in_a) AND bool_or(in_b) THEN 'common' WHEN bool_or(in_a) THEN 'removed'
+            ELSE 'added' END AS status,
+       count(a) AS points_a, count(b) AS points_b, count(b - a) AS points_both,
+       count(*) FILTER (a <> b) AS points_changed, max(abs(b - a)) AS max_abs_diff, avg(b - a) AS mean_diff
+FROM p GROUP BY ALL
+"""
