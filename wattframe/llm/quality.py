@@ -12,13 +12,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattframe.llm.words import WordHashes, windows
+from wattframe.llm.words import windows
 
 #: Most rows (about) of each kind that the classifier is fitted on.
 SAMPLE_POSITIVES, SAMPLE_UNLABELLED = 15_000, 30_000
 HIDDEN, STEPS, RATE = 24, 1_500, 0.01
 
 _BYTES = np.arange(256)
+_SPACE = np.isin(_BYTES, list(b" \t\n\r\x0b\f"))
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _LOWER = (_BYTES >= 97) & (_BYTES <= 122)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
@@ -29,19 +30,21 @@ _KINDS = np.stack([_UPPER, _LOWER, _DIGIT, _HIGH, _END, _SIGN, _BYTES == 33, _BY
 N_FEATURES = len(_KINDS.T) + 11
 
 
-def features(text: str | None, hashes: WordHashes) -> np.ndarray:
+def features(text: str | None) -> np.ndarray:
     """Shares of kinds of characters and of repeated words, runs and lines."""
     data = (text or "").encode("utf-8", "replace")
     words = data.split()
     if not words:
         return np.zeros(N_FEATURES, np.float32)
-    kinds = np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ _KINDS / len(data)
-    h = hashes.of(words)
+    codes = np.frombuffer(data, np.uint8)
+    kinds = np.bincount(codes, minlength=256) @ _KINDS / len(data)
+    # Only equality of the hashes counts, so they may differ from process to process.
+    h = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    edges = np.flatnonzero(np.diff(_SPACE[codes], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    sizes, first, last = ends - starts, codes[starts], codes[ends - 1]
     n, lines = len(words), data.split(b"\n")
-    first = np.frombuffer(b"".join([w[:1] for w in words]), np.uint8)
-    last = np.frombuffer(b"".join([w[-1:] for w in words]), np.uint8)
-    sizes = np.fromiter(map(len, words), float, n)
-    more = [np.log1p(n), sizes.mean() / 10, sizes.std() / 10, len(np.unique(h)) / n,
+    more = [np.log1p(n), sizes.mean() / 10, sizes.std() / 10, len(set(words)) / n,
             (h[1:] == h[:-1]).mean() if n > 1 else 0, len(np.unique(windows(h, 3))) / max(1, n - 2),
             len(set(lines)) / len(lines), _UPPER[first].mean(), _UPPER[last].mean(), _SIGN[last].mean(),
             _END[last].mean()]
@@ -91,8 +94,7 @@ class QualityModel:
 def _features_of(text: str = "text") -> Column:
     @F.pandas_udf("array<float>")
     def run(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        return texts.map(lambda t: features(t, hashes))
+        return texts.map(features)
     return run(text)
 
 
@@ -122,10 +124,9 @@ def quality_of(model: QualityModel | None, spark: SparkSession, text: str = "tex
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
         if shared.value is None or not len(texts):
             return pd.Series(0.5, index=texts.index)
-        return pd.Series(shared.value.scores(np.stack([features(t, hashes) for t in texts])))
+        return pd.Series(shared.value.scores(np.stack([features(t) for t in texts])))
 
     return score(text)
 
