@@ -14,7 +14,7 @@ from wattframe.llm.jaccard import near_duplicates
 from wattframe.llm.language import NO_LANGUAGE, fit_languages, language_of
 from wattframe.llm.packing import pack_documents
 from wattframe.llm.quality import fit_quality, quality_of
-from wattframe.llm.staging import staged
+from wattframe.llm.staging import numbered, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +30,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies (five-word shingles, 80 % alike) keep the smallest `doc_id`."""
-    groups = near_duplicates(docs)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near copies (five-word shingles, 80 % alike) keep one row.
+
+    It is the one with the smallest `doc_id`, of several the first row; a row without `doc_id`
+    stays only if all of its group lack one. Ids need not be unique: groups are of rows.
+    """
+    rows = numbered(docs, "row_number")
+    groups = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number"))
+    kept = (rows.select("row_number", "doc_id")
+            .join(groups.select(F.col("doc_id").alias("row_number"), "component_id"), "row_number")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row_number"))
+    kept = staged(kept, "kept")  # its size is known then, and texts move only if it is large
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattframe.session import work_path
 
@@ -15,3 +17,29 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """The table with a number of its own for each row, in a column called `name`.
+
+    Rows are numbered by their file and their place in it, so every read gives the same
+    numbers, however the files are split over tasks. What is not a plain read of Parquet
+    files is written first.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    if plan.getClass().getSimpleName() != "LogicalRelation" or "row_index" not in _file_fields(df):
+        df = staged(df, "numbered")
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    paths = sorted(r.path for r in df.select(file.alias("path")).distinct().collect())  # a row per file
+    files = df.sparkSession.createDataFrame(list(enumerate(paths)), "file_number long, file_path string")
+    return (df.select("*", file.alias("file_path"), place.alias("file_row"))
+            .join(F.broadcast(files), "file_path")
+            .select(*df.columns, (F.shiftleft("file_number", 40) + F.col("file_row")).alias(name)))
+
+
+def _file_fields(df: DataFrame) -> list[str]:
+    """What Spark knows of the file of each row: nothing for tables that are not files."""
+    try:
+        return df.select("_metadata.*").columns
+    except AnalysisException:
+        return []
