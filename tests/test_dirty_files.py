@@ -25,6 +25,19 @@ def test_latin1_file_with_a_space_in_its_name(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "a b+c.parquet")).first().zone == "Søndre"
 
 
+def test_line_break_inside_a_quoted_field(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text('zone,note,price\nnorth,"first line\nsecond line",1.5\nsouth,short,2.5\n')
+    rows = [("north", "first line\nsecond line", 1.5), ("south", "short", 2.5)]
+    schema = "zone string, note string, price double"
+    read = lambda df: sorted(map(tuple, df.select("zone", "note", "price").collect()))
+    assert read(files.scan_glob(spark, [str(tmp_path)], "*.csv", schema, multi_line=True)) == rows
+    assert read(files.scan_any_format(spark, [str(path)], schema, multi_line=True)) == rows
+    status = csv_to_parquet(spark, str(tmp_path), str(tmp_path / "out"), multi_line=True).collect()
+    assert [tuple(r) for r in status] == [("notes.csv", "ok", 2, 2)]
+    assert read(spark.read.parquet(str(tmp_path / "out" / "notes.parquet"))) == rows
+
+
 def test_glob_matches_the_whole_relative_path(spark, tmp_path):
     (tmp_path / "a" / "deep").mkdir(parents=True)
     for name in ("top.csv", "a/in.csv", "a/deep/er.csv"):

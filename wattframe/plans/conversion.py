@@ -51,14 +51,16 @@ def _convert_tree(spark: SparkSession, in_root: str, out_root: str, pattern: str
 
 
 def csv_to_parquet(spark: SparkSession, in_root: str, out_root: str, codec: str = "zstd",
-                   pattern: str = "*.csv", workers: int = DEFAULT_WORKERS) -> DataFrame:
+                   pattern: str = "*.csv", workers: int = DEFAULT_WORKERS,
+                   multi_line: bool = False) -> DataFrame:
     """Convert every CSV under ``in_root`` to Parquet at the same relative path under
     ``out_root`` (``.csv`` becomes ``.parquet``), each file with its own inferred
     schema, read as Latin-1 when it is not valid UTF-8. Returns ``(path, status,
     rows_in, rows_out)`` per input file; a failed
-    file does not stop the others."""
+    file does not stop the others. Set ``multi_line`` for files whose quoted fields hold
+    line breaks."""
     def convert(path, rel):
-        opts = {**csv_reader_options(), "mode": "FAILFAST", "inferSchema": "true"}
+        opts = {**csv_reader_options(multi_line=multi_line), "mode": "FAILFAST", "inferSchema": "true"}
         if not all(utf8_validity(spark, [path]).values()):
             opts["encoding"] = "ISO-8859-1"
         df = spark.read.options(**opts).csv(path)
