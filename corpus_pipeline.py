@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from wattframe.llm.bpe import read_tokenizer
 from wattframe.llm.jaccard import near_duplicates
-from wattframe.llm.language import NO_LANGUAGE, fit_languages, language_of
+from wattframe.llm.language import NO_LANGUAGE, fit_languages, has_letters, language_of
 from wattframe.llm.packing import pack_documents
 from wattframe.llm.quality import fit_quality, quality_of
 from wattframe.llm.staging import numbered, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: null texts and those without letters."""
-    found = language_of(fit_languages(docs), spark)
+    """Drop documents in which no language is recognised: null texts and those without letters.
+
+    Where no document names its language there is none to learn, and the same documents go.
+    """
+    model = fit_languages(docs)
+    if not model.names:
+        return docs.filter(has_letters())
+    found = language_of(model, spark)
     return docs.filter(found["lang_pred"] != NO_LANGUAGE)
 
 

@@ -119,6 +119,15 @@ def language_of(model: LanguageModel, spark: SparkSession, text: str = "text") -
     return predict(text)
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text has a letter of any script, which recognising a language takes."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([t is not None and any(map(str.isalpha, t)) for t in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang_pred`, `score`, `languages` and `shares` of every whole text.
 
