@@ -117,6 +117,31 @@ def test_nearest_reaches_recall_and_breaks_ties_by_id(spark):
     assert len(found) == 100 and hits >= 0.9 * 1000
 
 
+def test_nearest_where_the_first_rows_are_unlike_the_rest(spark):
+    rng = np.random.default_rng(2)
+    data = rng.standard_normal((6000, 12))
+    data[:1500] = 9 + rng.standard_normal((1500, 12)) / 1000
+    data[1500:, 0] -= 9
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id long, embedding array<double>")
+    hits, asked = 0, range(1500, 6000, 50)
+    found = nearest(table, table.filter("vec_id >= 1500 and vec_id % 50 = 0"), 10).collect()
+    for q in asked:
+        scores = data @ data[q]
+        scores[q] = -np.inf
+        hits += len({*np.argsort(-scores)[:10].tolist()} & {r.vec_id for r in found if r.query_id == q})
+    assert hits >= 0.9 * 10 * len(asked)
+
+
+def test_nearest_finds_k_rows_beyond_a_small_leaf(spark):
+    rng = np.random.default_rng(3)
+    data = rng.standard_normal((3000, 8)) / 100 + np.eye(8)[0]
+    data[:6] = -np.eye(8)[0] + rng.standard_normal((6, 8)) / 100  # few rows far from all others
+    rows = [(k, v.tolist()) for k, v in enumerate(data)] + [(0, data[0].tolist())] * 30
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(table, table.filter("vec_id < 6"), 20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(6), 20)
+
+
 def test_nearest_on_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [9.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in nearest(table, table.filter("vec_id = 0")).collect()] == [

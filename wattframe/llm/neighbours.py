@@ -2,7 +2,8 @@
 
 The tree is fitted on a bounded sample; every row is then put into its leaf. A query walks
 the tree best bin first: a priority queue always opens the closest node next, until enough
-leaves are visited. How many are enough is measured on the sample.
+leaves are visited. How many are enough is measured on the sample; where these hold too few
+rows, the query goes on.
 """
 
 from __future__ import annotations
@@ -92,6 +93,16 @@ class KMeansTree:
             for c in self.children[node]:
                 heapq.heappush(queue, (far[c], c))
 
+    def leaves_for(self, query: np.ndarray, visits: int, sizes: dict[int, int], rows: int) -> list[int]:
+        """The closest leaves, at least `visits` of them and until they hold this many rows."""
+        chosen, held = [], 0
+        for node in self.best_first(query):
+            if len(chosen) >= visits and held >= rows:
+                break
+            chosen.append(node)
+            held += sizes.get(node, 0)
+        return chosen
+
     def visits_for(self, points: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
         """Leaves to visit so that this share of the k nearest sample points is found."""
         leaf = self.leaf_of(points)
@@ -164,7 +175,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     sample = np.stack(sample if len(sample) else vectors.limit(1).toPandas()["vector"]).astype(float)
     points = lifted(sample, longest)
     tree = KMeansTree(points, count / len(points))
-    flat = np.column_stack([sample, np.zeros(len(sample))])[:SAMPLE_QUERIES]
+    # The sample is in the order of the table, whose start may be unlike the rest.
+    asked = np.random.default_rng(7).permutation(len(sample))[:SAMPLE_QUERIES]
+    flat = np.column_stack([sample[asked], np.zeros(len(asked))])
     flat /= np.linalg.norm(flat, axis=1, keepdims=True)
     visits = tree.visits_for(points, flat, k + 1, recall)
     shared = spark.sparkContext.broadcast(tree)
@@ -173,16 +186,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     def leaf_of(batch: pd.Series) -> pd.Series:
         return pd.Series(shared.value.leaf_of(lifted(np.stack(batch).astype(float), longest)))
 
+    placed = staged(vectors.withColumn("leaf", leaf_of("vector")), "leaves")
+    sizes = {r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()}  # at most a row per leaf
+    counted = spark.sparkContext.broadcast(sizes)
+
     @F.pandas_udf("array<int>")
-    def leaves_of(batch: pd.Series) -> pd.Series:
+    def leaves_of(batch: pd.Series, own: pd.Series) -> pd.Series:
         out = []
-        for v in batch:
+        for v, n in zip(batch, own):
             q = np.append(np.asarray(v, float) / np.linalg.norm(np.asarray(v, float)), 0)
-            out.append([n for n, _ in zip(shared.value.best_first(q), range(visits))])
+            out.append(shared.value.leaves_for(q, visits, counted.value, k + n))
         return pd.Series(out)
 
-    placed = staged(vectors.withColumn("leaf", leaf_of("vector")), "leaves")
-    sizes = {r.leaf: r["count"] for r in placed.groupBy("leaf").count().collect()}  # at most a row per leaf
+    # A query does not find itself, so rows with its own id do not count towards its k.
+    repeated = placed.groupBy("vec_id").agg(F.count(F.lit(1)).alias("own")).filter("own > 1")
+    queries = queries.join(repeated, "vec_id", "left").withColumn("own", F.coalesce("own", F.lit(1)))
     shelves, room = {}, 0
     for leaf in tree.leaves:  # neighbouring leaves share a tile while they fit
         if not shelves or room + sizes.get(leaf, 0) > TILE_ROWS:
@@ -192,7 +210,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     layout = [(leaf, shelf, int(-(-rows_on.get(shelf, 0) // TILE_ROWS)) or 1) for leaf, shelf in shelves.items()]
     layout = F.broadcast(spark.createDataFrame(layout, "leaf int, shelf int, row_tiles int"))
 
-    asked = (queries.select(F.col("vec_id").alias("query_id"), "vector", F.explode(leaves_of("vector")).alias("leaf"))
+    asked = (queries.select(F.col("vec_id").alias("query_id"), "vector", F.explode(leaves_of("vector", "own")).alias("leaf"))
              .join(layout, "leaf").groupBy("query_id", "shelf", "row_tiles")
              .agg(F.first("vector").alias("vector"), F.collect_list("leaf").alias("leaves")))
     asked = staged(asked, "queries")
