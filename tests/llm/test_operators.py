@@ -42,6 +42,12 @@ def test_fingerprints_ignore_order_and_follow_insertions():
     assert str(Fingerprint.parse(str(Fingerprint.of([a])))) == str(Fingerprint.of([a]))
 
 
+def test_likeness_of_a_text_that_repeats_one_word_pair():
+    whole, half = (fingerprint("again " * n) for n in (40_000, 20_000))
+    assert whole.likeness(half) == pytest.approx(0.8, abs=0.01)
+    assert Fingerprint.parse(str(whole)).likeness(half) == whole.likeness(half)
+
+
 def test_fingerprints_compare_with_the_next_document(spark):
     rows = documents(80)
     found = {r.doc_id: r for r in compare_fingerprints(spark.createDataFrame(rows, SCHEMA)).collect()}

@@ -4,7 +4,7 @@ A text is a multiset of paragraphs. Each paragraph is hashed to a wide vector, a
 fingerprint is the sum of these vectors, lane by lane, modulo powers of two. So the order
 of paragraphs does not matter, and a paragraph is inserted or deleted by adding or
 subtracting its vector. The vector has two parts: lanes of 64 bits, hashed from the whole
-paragraph, tell different texts apart; lanes of 16 bits, hashed from its word pairs,
+paragraph, tell different texts apart; lanes of 32 bits, hashed from its word pairs,
 show how alike two texts are.
 """
 
@@ -32,7 +32,7 @@ class Fingerprint:
 
     def __init__(self, exact: np.ndarray | None = None, alike: np.ndarray | None = None) -> None:
         self.exact = np.zeros(EXACT_LANES, np.uint64) if exact is None else exact
-        self.alike = np.zeros(ALIKE_LANES, np.int16) if alike is None else alike
+        self.alike = np.zeros(ALIKE_LANES, np.int32) if alike is None else alike
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.exact + other.exact, self.alike + other.alike)
@@ -41,7 +41,7 @@ class Fingerprint:
         return Fingerprint(self.exact - other.exact, self.alike - other.alike)
 
     def __str__(self) -> str:
-        lanes = self.exact.astype("<u8").tobytes() + self.alike.astype("<i2").tobytes()
+        lanes = self.exact.astype("<u8").tobytes() + self.alike.astype("<i4").tobytes()
         return base64.b64encode(lanes).decode()
 
     @classmethod
@@ -56,12 +56,12 @@ class Fingerprint:
         lanes = (pairs >> np.uint64(1)) % np.uint64(ALIKE_LANES)
         signs = 1.0 - 2.0 * (pairs & np.uint64(1)).astype(float)
         alike = np.bincount(lanes.astype(np.int64), signs, ALIKE_LANES)
-        return cls(exact, alike.astype(np.int64).astype(np.int16))
+        return cls(exact, alike.astype(np.int64).astype(np.int32))
 
     @classmethod
     def parse(cls, text: str) -> Fingerprint:
         lanes = base64.b64decode(text)
-        return cls(np.frombuffer(lanes, "<u8", EXACT_LANES), np.frombuffer(lanes, "<i2", offset=8 * EXACT_LANES))
+        return cls(np.frombuffer(lanes, "<u8", EXACT_LANES), np.frombuffer(lanes, "<i4", offset=8 * EXACT_LANES))
 
     def likeness(self, other: Fingerprint) -> float:
         """Estimated share of word pairs in common: 1 for equal texts, near 0 for unrelated ones."""
