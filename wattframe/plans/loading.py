@@ -4,8 +4,8 @@ up to date.
 Validation is two semi/anti joins of the facts against the dimensions' key sets
 (broadcast when a bounded count proves them small, shuffle joins otherwise);
 exact repeats are removed with one hash aggregate over all columns. The clean
-table is written partitioned by data file with dynamic partition overwrite, so a
-rerun replaces exactly the partitions it produces and never appends twice.
+table is written partitioned by data file beside the old one, which it then
+replaces at once: a rerun never appends twice, and one that stops leaves the old rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from wattframe.operators.sizing import bounded_broadcast
 from wattframe.operators.star import clean_facts
 from wattframe.session import work_path
 from wattframe.sources.tables import Tables
+from wattframe.sources.versions import read_table, replace_table
 
 log = logging.getLogger("wattframe")
 
@@ -57,15 +58,15 @@ def valid_distinct_facts(result_values: DataFrame, series: DataFrame,
 
 def load_result_run(spark: SparkSession, result_values: DataFrame, series: DataFrame,
                     periods: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:
-    """Write the run's clean facts (partitioned by ``data_file_id``, replacing only the
-    partitions this run writes) and its rejected facts with their reason. Returns
+    """Replace the run's clean facts (partitioned by ``data_file_id``) and its rejected
+    facts with their reason. Both tables are read with ``read_table``. Returns
     counts read, dropped as repeats, quarantined and written."""
     read_obs, valid_obs, written_obs = Observation("read"), Observation("valid"), Observation("written")
     facts = clean_facts(result_values).observe(read_obs, F.count(F.lit(1)).alias("n"))
     flagged = flag_orphans(facts, series, periods)
     bad = flagged.filter(F.col("reason").isNotNull())
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    quarantined = spark.read.parquet(quarantine_path).count()
+    replace_table(bad, quarantine_path)
+    quarantined = read_table(spark, quarantine_path).count()
     good = (flagged.filter(F.col("reason").isNull()).drop("reason")
             .observe(valid_obs, F.count(F.lit(1)).alias("n"))
             .dropDuplicates(FACT_COLUMNS)
@@ -73,9 +74,7 @@ def load_result_run(spark: SparkSession, result_values: DataFrame, series: DataF
     # Rebalance by data file before the partitioned write: each data file lands in few
     # tasks (few files per partition), and AQE splits a hot data file into tasks of
     # the advisory size instead of one.
-    (good.hint("rebalance", "data_file_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("data_file_id").parquet(clean_path))
+    replace_table(good.hint("rebalance", "data_file_id"), clean_path, ["data_file_id"])
     counts = {"read": int(read_obs.get["n"]), "quarantined": quarantined,
               "dropped_repeats": int(valid_obs.get["n"]) - int(written_obs.get["n"]),
               "written": int(written_obs.get["n"])}
@@ -84,8 +83,7 @@ def load_result_run(spark: SparkSession, result_values: DataFrame, series: DataF
 
 
 def read_clean_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        "series_id", "period_id", "value", F.col("data_file_id").cast("long").alias("data_file_id"))
+    return read_table(spark, path, schema="series_id long, period_id long, value double, data_file_id long")
 
 
 def load_result_run_job(spark: SparkSession, root: str, output: str | None = None):
@@ -117,12 +115,12 @@ def merge_catalog(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 
 def merge_into_table(spark: SparkSession, table_path: str, source: DataFrame, key: str) -> int:
-    """Apply :func:`merge_catalog` to the Parquet table at ``table_path`` in place.
+    """Apply :func:`merge_catalog` to the table stored at ``table_path``, or store ``source``
+    as a new table there.
 
-    The merged result is checkpointed to the shared checkpoint folder first, so
-    the table can then be overwritten without reading from itself. Returns the
-    number of rows in the table after the merge.
+    The merged table is written beside the old one and then replaces it at once; read it
+    with ``read_table``. Returns the number of rows in the table after the merge.
     """
-    merged = merge_catalog(spark.read.parquet(table_path), source, key).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path).count()
+    old = read_table(spark, table_path)
+    replace_table(source if old is None else merge_catalog(old, source, key), table_path)
+    return read_table(spark, table_path).count()

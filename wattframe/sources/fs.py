@@ -5,6 +5,7 @@ are always read by Spark tasks."""
 from __future__ import annotations
 
 import fnmatch
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,29 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(out, key=lambda e: e.name)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small new file that appears only when it is whole; false if there is one already."""
+    fs, p = _fs(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    if not fs.exists(p) and fs.rename(draft, p):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def _hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 

@@ -9,13 +9,13 @@ Plan:
    checkpoint, so a restart resumes where it stopped, and a late fact simply
    updates its unit-hour row.
 2. Each micro-batch hands over the unit-hour rows it changed, with their current
-   maxima. They replace their keys in a unit-hour table partitioned by day, and
+   maxima. They replace their keys in a unit-hour table with a part for each day, and
    the report rows of the affected days are recomputed from that table (joined to
    the static unit-to-zone map) and replace those days in the report table.
 
-Both writes overwrite only the day partitions the batch touches (dynamic partition
-overwrite), and both are pure functions of the batch and the earlier committed
-state, so a micro-batch replayed after a failure writes the same rows again: the
+Both writes touch only the days of the batch. New days are written beside the old ones
+and then put in force at once, so a batch that stops midway loses no row, and one that is
+replayed after a failure writes the same rows again: the
 final report equals the batch report over all facts, whatever the order of
 arrival or the number of restarts. Work per batch is bounded by the days it
 touches, not by the history.
@@ -33,8 +33,8 @@ from wattframe.operators.sizing import bounded_broadcast
 from wattframe.operators.star import clean_facts, star_join
 from wattframe.plans.market import (
     GENERATION, PRICE_RECEIVED, pivot_units, unit_zones, zone_report)
-from wattframe.sources import fs
 from wattframe.sources.tables import Tables
+from wattframe.sources.versions import read_table, replace_parts
 from wattframe.streaming.ingest import read_fact_stream
 
 UNIT_HOUR_KEYS = ["name", "start_date"]
@@ -57,51 +57,25 @@ def _with_day(df: DataFrame, ts_col: str) -> DataFrame:
     return df.withColumn("day", F.to_date(F.col(ts_col)))
 
 
-def _replace_days(spark: SparkSession, path: str, changed: DataFrame, keys: list[str],
-                  columns: list[str], ts_col: str, days: list) -> None:
-    """Replace ``changed`` rows by key in the day-partitioned table at ``path``,
-    rewriting only ``days``, the days ``changed`` touches (the day is the date of
-    ``ts_col``)."""
-    changed = _with_day(changed.select(*columns), ts_col)
-    if fs.exists(spark, path):
-        kept = (spark.read.parquet(path).filter(F.col("day").isin(days))
-                .join(changed.select(*keys), keys, "left_anti"))
-        merged = kept.select(*columns, "day").unionByName(changed)
-        # Cut the lineage to the table being overwritten (reliable checkpoint in the
-        # shared checkpoint folder).
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = changed
-    # One writer per day: a day holds units x 24 rows, so each partition gets one file.
-    (merged.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-
-
-def _recompute_days(spark: SparkSession, unit_hour_path: str, report_path: str,
-                    days: list, zones: DataFrame) -> None:
-    """Rebuild the report rows of ``days`` from the unit-hour table."""
-    units = spark.read.parquet(unit_hour_path).filter(F.col("day").isin(days))
-    report = _with_day(zone_report(units, zones), "date").select(*REPORT_COLUMNS, "day")
-    (report.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(report_path))
-
-
 def apply_unit_hours(spark: SparkSession, changed: DataFrame, zones: DataFrame,
                      unit_hour_path: str, report_path: str) -> None:
     """Fold one micro-batch of changed unit-hour rows into both tables.
 
-    The days the batch touches (at most the length of the horizon) are listed on
-    the driver, so both tables are read and rewritten with static partition
-    pruning.
+    The days the batch touches (at most the length of the horizon) are listed on the
+    driver; only their parts of the tables are read, and replaced at once.
     """
-    changed = changed.select(*UNIT_HOUR_KEYS, "generation", "price_received").checkpoint(eager=True)
-    days = sorted(r["day"] for r in _with_day(changed, "start_date").select("day")
-                  .distinct().collect())
+    columns = [*UNIT_HOUR_KEYS, "generation", "price_received"]
+    changed = _with_day(changed.select(*columns), "start_date").checkpoint(eager=True)
+    days = [f"part={r['day']}" for r in changed.select("day").distinct().collect()]
     if not days:
         return
-    _replace_days(spark, unit_hour_path, changed, UNIT_HOUR_KEYS,
-                  [*UNIT_HOUR_KEYS, "generation", "price_received"], "start_date", days)
-    _recompute_days(spark, unit_hour_path, report_path, days, zones)
+    kept = read_table(spark, unit_hour_path, days)
+    merged = changed if kept is None else (
+        kept.join(changed.select(*UNIT_HOUR_KEYS), UNIT_HOUR_KEYS, "left_anti")
+        .select(*columns, "day").unionByName(changed))
+    replace_parts(merged, unit_hour_path, "day")
+    units = read_table(spark, unit_hour_path, days)
+    replace_parts(_with_day(zone_report(units, zones), "date").select(*REPORT_COLUMNS, "day"), report_path, "day")
 
 
 def start_zonal_price_stream(spark: SparkSession, landing: str, t: Tables, out_root: str,
@@ -145,4 +119,4 @@ def run_zonal_price_once(spark: SparkSession, landing: str, t: Tables, out_root:
 
 def read_report(spark: SparkSession, out_root: str) -> DataFrame:
     """The report as last committed, in the batch report's columns."""
-    return spark.read.parquet(f"{out_root.rstrip('/')}/report").select(*REPORT_COLUMNS)
+    return read_table(spark, f"{out_root.rstrip('/')}/report").select(*REPORT_COLUMNS)
