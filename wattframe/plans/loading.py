@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.operators.sizing import bounded_broadcast
@@ -61,23 +61,18 @@ def load_result_run(spark: SparkSession, result_values: DataFrame, series: DataF
     """Replace the run's clean facts (partitioned by ``data_file_id``) and its rejected
     facts with their reason. Both tables are read with ``read_table``. Returns
     counts read, dropped as repeats, quarantined and written."""
-    read_obs, valid_obs, written_obs = Observation("read"), Observation("valid"), Observation("written")
-    facts = clean_facts(result_values).observe(read_obs, F.count(F.lit(1)).alias("n"))
-    flagged = flag_orphans(facts, series, periods)
+    flagged = flag_orphans(clean_facts(result_values), series, periods)
     bad = flagged.filter(F.col("reason").isNotNull())
     replace_table(bad, quarantine_path)
-    quarantined = read_table(spark, quarantine_path).count()
-    good = (flagged.filter(F.col("reason").isNull()).drop("reason")
-            .observe(valid_obs, F.count(F.lit(1)).alias("n"))
-            .dropDuplicates(FACT_COLUMNS)
-            .observe(written_obs, F.count(F.lit(1)).alias("n")))
+    good = flagged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates(FACT_COLUMNS)
     # Rebalance by data file before the partitioned write: each data file lands in few
     # tasks (few files per partition), and AQE splits a hot data file into tasks of
     # the advisory size instead of one.
     replace_table(good.hint("rebalance", "data_file_id"), clean_path, ["data_file_id"])
-    counts = {"read": int(read_obs.get["n"]), "quarantined": quarantined,
-              "dropped_repeats": int(valid_obs.get["n"]) - int(written_obs.get["n"]),
-              "written": int(written_obs.get["n"])}
+    # Rows of stored files are counted from their footers.
+    read, quarantined = result_values.count(), read_table(spark, quarantine_path).count()
+    written = read_clean_facts(spark, clean_path).count()
+    counts = {"read": read, "quarantined": quarantined, "dropped_repeats": read - quarantined - written, "written": written}
     log.info("loaded run: %s", counts)
     return counts
 
