@@ -153,7 +153,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
 
     def usable(df: DataFrame) -> DataFrame:
         finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        scaled = F.transform("embedding", lambda x: F.floor(F.when(finite, x.cast("double")).otherwise(0.0) * scale))
+        scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
         length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
         short = F.forall("embedding", lambda x: F.abs(x.cast("double")) * scale < LONGEST)
         return (df.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("embedding") > 0) & finite & short)
