@@ -195,3 +195,15 @@ def test_toxicity_of_held_out_texts(spark):
     labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(1500)], "doc_id long, toxic int")
     found = score_toxicity(docs, fit_toxicity(docs, labels)).filter("doc_id >= 1500").collect()
     assert sum(r.predicted == (r.doc_id % 5 == 0) for r in found) >= 0.97 * len(found)
+
+
+@pytest.mark.parametrize("scale", [1e-7, 1.0, 1e7])
+def test_neighbours_do_not_depend_on_the_scale_of_vectors(spark, scale):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(500, 8))
+    points[7] = points[5]  # equal vectors tie, and the smaller id comes first
+    df = spark.createDataFrame([(k, [float(x) * scale for x in p]) for k, p in enumerate(points)],
+                               "vec_id long, embedding array<double>")
+    found = nearest(df, df.filter("vec_id = 1"), k=499, recall=1.0).orderBy("rank").collect()
+    exact = (points * points[1]).sum(axis=1)
+    assert [r.vec_id for r in found] == [k for k in np.lexsort((range(500), -exact)).tolist() if k != 1]

@@ -121,13 +121,17 @@ def _usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _best(places: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k largest scores, ties to the first. Rounding makes equal vectors tie."""
-    scores = np.round(scores, 12)
+def _best(vectors: np.ndarray, point: np.ndarray, places: np.ndarray, scores: np.ndarray, k: int,
+          slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places and exact scores of the k rows with the largest inner product, ties to the first.
+
+    `scores` may be off by `slack`, as products of whole tables are summed in any order.
+    """
     if len(places) > k:
-        kept = scores >= -np.partition(-scores, k - 1)[k - 1]
-        places, scores = places[kept], scores[kept]
-    return places[np.lexsort((places, -scores))[:k]]
+        places = places[scores >= np.partition(scores, -k)[-k] - 2 * slack]
+    exact = (vectors[places] * point).sum(axis=1)  # the same for equal vectors
+    first = np.lexsort((places, -exact))[:k]
+    return places[first], exact[first]
 
 
 def _search(k: int):
@@ -137,15 +141,15 @@ def _search(k: int):
         if len(rows) and len(queries):
             rows = rows.sort_values("vec_id")  # so that ties go to smaller ids
             vectors, ids = np.stack(rows["vector"]).astype(float), rows["vec_id"].to_numpy()
-            leaf = rows["leaf"].to_numpy()
+            leaf, longest = rows["leaf"].to_numpy(), np.linalg.norm(vectors, axis=1).max()
             for start in range(0, len(queries), 256):
                 part = queries.iloc[start:start + 256]
                 points = np.stack(part["vector"]).astype(float)
                 products = points @ vectors.T
                 for q, point, leaves, scores in zip(part["query_id"], points, part["leaves"], products):
                     near = np.flatnonzero(np.isin(leaf, leaves) & (ids != q))
-                    chosen = _best(near, scores[near], k)
-                    exact = (vectors[chosen] * point).sum(axis=1)
+                    slack = 1e-12 * longest * np.linalg.norm(point)
+                    chosen, exact = _best(vectors, point, near, scores[near], k, slack)
                     found += zip([q] * len(chosen), ids[chosen], exact)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
     return run
