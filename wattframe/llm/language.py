@@ -20,26 +20,35 @@ SAMPLE_DOCUMENTS = 2_000
 GRAM_BITS = 16
 #: Trigrams in a stretch, and the rounds of estimation.
 STRETCH, ROUNDS = 32, 12
+#: Characters of a text, and stretches, that are worked on at a time.
+SLICE, STRETCHES = 1 << 18, 1 << 16
+#: Tasks that count the trigrams of the sample.
+SAMPLE_TASKS = 16
 NO_LANGUAGE = "und"
 
 _LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
 
 
-def grams(text: str) -> np.ndarray:
-    """Hashed letter trigrams of the words of a text; none without a letter."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-    letter = np.ones(len(codes), bool)
-    low = codes < len(_LETTER)
-    letter[low] = _LETTER[codes[low]]
-    if not low.all():
-        letter[~low] = [chr(c).isalpha() for c in codes[~low]]
-    if not letter.any():
-        return np.zeros(0, np.int64)
-    codes = np.where(letter, codes, 32).astype(np.uint32)
-    codes = np.concatenate([[32], codes[letter | np.roll(letter, 1)], [32]]).astype(np.uint32)
-    mixed = (codes[:-2] * np.uint32(2654435761) + codes[1:-1] * np.uint32(2246822519)
-             + codes[2:] * np.uint32(3266489917))
-    return ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(668265263) >> np.uint32(32 - GRAM_BITS)).astype(np.int64)
+def grams(text: str) -> Iterator[np.ndarray]:
+    """Hashed letter trigrams of the words of a text, a slice at a time; none without a letter."""
+    text = text.lower()
+    ahead, was_letter = np.array([32], np.uint32), text[-1:].isalpha()
+    for start in range(0, len(text), SLICE):
+        codes = np.frombuffer(text[start:start + SLICE].encode("utf-32-le", "replace"), "<u4")
+        letter = np.ones(len(codes), bool)
+        low = codes < len(_LETTER)
+        letter[low] = _LETTER[codes[low]]
+        if not low.all():
+            letter[~low] = [chr(c).isalpha() for c in codes[~low]]
+        kept = letter | np.concatenate([[was_letter], letter[:-1]])  # one sign after each word stands for all
+        was_letter = letter[-1]
+        end = [32] if start + SLICE >= len(text) else []
+        codes = np.concatenate([ahead, np.where(letter, codes, 32)[kept], end]).astype(np.uint32)
+        ahead = codes[-2:]
+        if len(codes) > 2:
+            mixed = (codes[:-2] * np.uint32(2654435761) + codes[1:-1] * np.uint32(2246822519)
+                     + codes[2:] * np.uint32(3266489917))
+            yield ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(668265263) >> np.uint32(32 - GRAM_BITS)).astype(np.int64)
 
 
 class LanguageModel:
@@ -50,23 +59,40 @@ class LanguageModel:
         smooth = counts + 0.1
         self.logs = np.log(smooth / smooth.sum(axis=0)).astype(np.float32)
 
+    def _likelihoods(self, text: str) -> list[np.ndarray]:
+        """How likely each language makes each stretch of a text, the likeliest one being 1."""
+        out, left = [], np.zeros(0, np.int64)
+
+        def add(found: np.ndarray) -> None:
+            fit = np.add.reduceat(self.logs[found], np.arange(0, len(found), STRETCH), axis=0)
+            out.append(np.exp(fit - fit.max(axis=1, keepdims=True)))
+
+        for found in grams(text):
+            left = np.concatenate([left, found])
+            whole = len(left) - len(left) % STRETCH
+            if whole:
+                add(left[:whole])
+            left = left[whole:]
+        if len(left):
+            add(left)
+        return [part for block in out for part in np.split(block, range(STRETCHES, len(block), STRETCHES))]
+
     def shares(self, text: str | None) -> dict[str, float]:
         """Languages of a text and their shares, the largest first."""
-        found = grams(text) if text else np.zeros(0, np.int64)
-        if not len(found) or not self.names:
+        likely = self._likelihoods(text) if text and self.names else []
+        if not likely:
             return {}
-        fit = np.add.reduceat(self.logs[found], np.arange(0, len(found), STRETCH), axis=0).astype(float)
-        likely = np.exp(fit - fit.max(axis=1, keepdims=True))
+        stretches = sum(map(len, likely))
         shares = np.full(len(self.names), 1 / len(self.names))
         for _ in range(ROUNDS):
-            weights = likely * shares
-            shares = (weights / weights.sum(axis=1, keepdims=True)).mean(axis=0)
+            weights = (part * shares for part in likely)
+            shares = sum((w / w.sum(axis=1, keepdims=True)).sum(axis=0) for w in weights) / stretches
         order = np.argsort(-shares, kind="stable")
-        penalty, best, chosen = log(len(fit) + 1) + 3, -np.inf, 1
+        penalty, best, chosen = log(stretches + 1) + 3, -np.inf, 1
         for size in range(1, len(order) + 1):
             some = order[:size]
-            mixture = likely[:, some] @ (shares[some] / shares[some].sum())
-            gain = np.log(np.maximum(mixture, 1e-300)).sum() - penalty * size
+            mixtures = (part[:, some] @ (shares[some] / shares[some].sum()) for part in likely)
+            gain = sum(np.log(np.maximum(m, 1e-300)).sum() for m in mixtures) - penalty * size
             if gain <= best:
                 break
             best, chosen = gain, size
@@ -89,8 +115,9 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageMo
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                new = np.bincount(grams(text), minlength=1 << GRAM_BITS)
-                totals[lang] = totals[lang] + new if lang in totals else new
+                total = totals.setdefault(lang, np.zeros(1 << GRAM_BITS, np.int64))
+                for found in grams(text):
+                    total += np.bincount(found, minlength=len(total))
         yield pd.DataFrame([(k, v.astype("<i8").tobytes()) for k, v in totals.items()], columns=["lang", "counts"])
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
@@ -98,7 +125,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageMo
         return pd.DataFrame({"lang": frame["lang"][:1], "counts": [total.tobytes()]})
 
     kind = "lang string, counts binary"
-    found = (drawn.select("lang", "text").coalesce(16).mapInPandas(count, kind)
+    found = (drawn.select("lang", "text").repartition(SAMPLE_TASKS).mapInPandas(count, kind)
              .groupBy("lang").applyInPandas(add, kind).orderBy("lang").collect())
     counts = [np.frombuffer(r.counts, "<i8") for r in found]
     return LanguageModel([r.lang for r in found], np.stack(counts, axis=1).astype(float))
