@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.llm.components import connected_components
-from wattframe.llm.staging import staged
+from wattframe.llm.staging import picked, staged
 from wattframe.llm.words import WordHashes, mix, slices, spaced_words, windows
 
 #: Counters that estimate how common a shingle is. They only order shingles: collisions
@@ -33,9 +33,9 @@ CELLS, BLOCKS = 1 << 18, 16
 POSTING_COST = 4
 #: Sizes for which enumerating subsets is considered.
 SUBSET_SIZES = 40
-#: Cells by which documents are picked before their sets are moved: one bit each, in
-#: bitmaps of the size that Spark builds. A document picked in error only costs its move.
-BITMAP_BITS, BITMAPS = 1 << 15, 1 << 11
+#: Cells for each document that is picked before sets are moved, one bit each, and most cells.
+#: A document picked in error only costs its move and comparisons.
+CELLS_EACH, MOST_CELLS = 16, 1 << 31
 
 
 def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
@@ -152,24 +152,17 @@ def _alike(pairs: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
         return pd.Series([least_difference(x, y) * (100 + percent) <= both * (100 - percent)
                           for both, x, y in zip(n, a, b)], dtype=bool)
 
-    sketches = keyed.select("doc_id", "n", "parities")
+    sketches = _picked(keyed.select("doc_id", "n", "parities"), pairs.select(F.explode(F.array("a", "b"))))
     return (pairs.join(sketches.toDF("a", "n_a", "parities_a"), "a")
             .join(sketches.toDF("b", "n_b", "parities_b"), "b")
             .filter(possible(F.col("n_a") + F.col("n_b"), "parities_a", "parities_b")).select("a", "b"))
 
 
-def _picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in `ids`, and few others, without moving any text.
-
-    The ids are broadcast as bitmaps of their hashes, at most 8 MB however many they are.
-    """
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS * BITMAPS))
-    place = {"bitmap": F.floor(cell / BITMAP_BITS), "bit": cell % BITMAP_BITS}
-    bitmaps = staged(ids.toDF("doc_id").withColumns(place).groupBy("bitmap")
-                     .agg(F.bitmap_construct_agg("bit").alias("bits")), "bitmaps")
-    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
-    return (docs.withColumns(place).join(F.broadcast(bitmaps), "bitmap")
-            .filter(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(docs.columns))
+def _picked(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of documents whose id is in `ids`, and few others, without moving any text."""
+    cells = min(MOST_CELLS, CELLS_EACH * max(1 << 16, ids.count()))
+    cell = lambda c: F.pmod(F.xxhash64(c), F.lit(cells))
+    return picked(df, cell("doc_id"), ids.select(cell(ids.columns[0]).alias("cell")))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -223,9 +216,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     small = classes.filter(F.col("n") <= SUBSET_SIZES).groupBy("n").count().collect()  # a row per size
     boundary = choose_boundary(percent, {r.n: r["count"] for r in small})
 
-    keyed = docs.mapInPandas(_keys(shingle_words, percent, boundary, shared),
+    # A copy that is picked with its class only joins the group that it belongs to.
+    firsts = _picked(docs, classes.select("first_id"))
+    keyed = firsts.mapInPandas(_keys(shingle_words, percent, boundary, shared),
                              f"doc_id {kind}, n int, n_lists int, keys array<long>, parities binary")
-    keyed = staged(keyed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "keys")
+    keyed = staged(keyed.filter("n > 0"), "keys")
     lists = (keyed.select("doc_id", "n", "n_lists", F.posexplode("keys").alias("at", "key"))
              .select("doc_id", "n", "key", F.when(F.col("at") < F.col("n_lists"), F.col("at"))
                      .otherwise(0).alias("at")))
@@ -255,6 +250,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                        & _fits(percent, "n", "at", "n_b", "at_b"))
              .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b"))
              .distinct().join(first, ["a", "b"], "left_anti"))
+    pairs = staged(pairs, "pairs")
     alike = staged(_alike(pairs, keyed, percent), "alike")
     more = staged(_linked(alike, docs, shingle_words, percent), "links")
     if not more.isEmpty():
