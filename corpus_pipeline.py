@@ -14,7 +14,7 @@ from wattframe.llm.jaccard import near_duplicates
 from wattframe.llm.language import NO_LANGUAGE, fit_languages, has_letters, language_of
 from wattframe.llm.packing import pack_documents
 from wattframe.llm.quality import fit_quality, quality_of
-from wattframe.llm.staging import numbered, staged
+from wattframe.llm.staging import numbered, picked, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     kept = (rows.select("row_number", "doc_id")
             .join(groups.select(F.col("doc_id").alias("row_number"), "component_id"), "row_number")
             .groupBy("component_id").agg(first.alias("first")).select("first.row_number"))
-    kept = staged(kept, "kept")  # its size is known then, and texts move only if it is large
-    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
+    return picked(rows, F.col("row_number"), kept).select(docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
