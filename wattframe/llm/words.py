@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -22,13 +23,15 @@ def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.Data
     """The same rows in smaller frames, so that a task holds the results of few texts at once."""
     for batch in batches:
         for at in range(0, len(batch), rows):
-            yield batch.iloc[at:at + rows]
+            yield batch.iloc[at:at + rows].copy()  # does not keep the rest of its batch
+        del batch  # before the next one is read
+        pa.default_memory_pool().release_unused()
 
 
 class WordHashes(dict):
     """Hash of each word, remembered up to a fixed number of words."""
 
-    def __init__(self, most: int = 400_000) -> None:
+    def __init__(self, most: int = 100_000) -> None:
         super().__init__()
         self.most = most
 
