@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import write_tables
 from tests.model_fixture import price_model
-from wattframe.operators.quantiles import ranked_values
+from wattframe.operators.quantiles import exact_quantiles
 from wattframe.plans import comparison, extract, market
 from wattframe.plans.conversion import csv_to_parquet, sqlite_to_parquet
 from wattframe.sources import archives, files
@@ -108,8 +108,7 @@ def test_infinite_measures_are_not_missing_and_groups_become_columns(spark, scra
     assert [(r.price_N, r.price_S, r.generation_S) for r in wide] == [(1.0, 2.0, None)]
 
 
-def test_a_value_that_fills_half_of_a_series_is_one_row(spark):
+def test_a_value_that_fills_half_of_a_series_is_found_by_its_count(spark):
     df = spark.range(20_000).selectExpr("'a' AS g", "IF(id % 2 = 0, 0.0, id) AS x")
-    ranked = ranked_values(df, ["g"], "x", 8)
-    assert ranked.count() == 10_001
-    assert tuple(ranked.filter("_v = 0").select("_from", "_to").first()) == (0, 10_000)
+    got = exact_quantiles(df, ["g"], "x", {"low": 0.25, "median": 0.5, "high": 0.75}, 1000).first()
+    assert (got.low, got.median, got.high) == (0.0, 0.5, 10_000.5)

@@ -1,12 +1,11 @@
-"""Exact quantiles per group without gathering any group in one task.
+"""Exact quantiles per group without sorting all values or gathering a large group.
 
-Spark's exact ``percentile`` merges all values of a group in one task. Here equal
-values are first counted, so a value that fills half of a series is one row. The
-distinct values are range-partitioned and sorted by ``(group, value)`` across all
-tasks, and running counts give the ranks that each value covers. A group holding a
-third of all rows spreads over many tasks like any other. The sorted values are
-checkpointed to the shared checkpoint folder so partition positions are fixed before
-ranks are derived from them.
+The value at a rank is found by counting. A sketch of each large group gives two values
+close around the wanted rank; counting the group's values below and up to them proves
+between which of them the rank lies. That interval holds a few steps of the sketch, and the
+next pass looks only into it. Once few values are left they are collected and sorted,
+which for small groups is at once. A value that fills half of a group is found by its count,
+whatever its number of rows.
 
 Quantiles interpolate linearly between order statistics: for probability p over n
 values, h = p * (n - 1) and q = x[floor h] + (h - floor h) * (x[ceil h] - x[floor h]).
@@ -14,56 +13,115 @@ values, h = p * (n - 1) and q = x[floor h] + (h - floor h) * (x[ceil h] - x[floo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattframe.operators.sizing import bounded_broadcast
 
+#: Values of a group that one task may hold.
+GATHERED = 10_000
+#: Steps of the sketch that proposes where to look next.
+STEPS = 200
+_SEARCH = "struct<rank: bigint, low: double, high: double, upto: bigint, under: bigint, found: double>"
 
-def ranked_values(df: DataFrame, keys, value_col: str, partitions: int | None = None) -> DataFrame:
-    """Distinct non-null values with the 0-based global ranks they cover in ``(keys, value)``
-    order: from ``_from`` up to, but without, ``_to``."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    vals = (df.select(*keys, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_cnt")))
-    placed = (vals.repartitionByRange(n, *keys, "_v").sortWithinPartitions(*keys, "_v")
-              .select(*keys, "_v", "_cnt", F.spark_partition_id().alias("_pid"),
-                      F.monotonically_increasing_id().alias("_mid")))
-    placed = placed.checkpoint(eager=True)
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("_pid").agg(F.sum("_cnt").alias("_sum")).select(
-        "_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
-    upto = F.sum("_cnt").over(Window.partitionBy("_pid").orderBy("_mid")
-                              .rowsBetween(Window.unboundedPreceding, 0))
-    return (placed.withColumn("_upto", upto).join(F.broadcast(offsets), "_pid")
-            .select(*keys, "_v", (F.col("_off") + F.col("_upto") - F.col("_cnt")).alias("_from"),
-                    (F.col("_off") + F.col("_upto")).alias("_to")))
+
+def _search(rank, low, high, upto, under, found=None) -> Column:
+    """Where a rank is looked for: among the values above `low`, up to which `upto` values lie,
+    and below `high`, under which `under` lie; a missing bound is open."""
+    return F.struct(*[F.lit(c) if not isinstance(c, Column) else c
+                      for c in (rank, low, high, upto, under, found)]).cast(_SEARCH)
+
+
+def _inside(search: Column) -> Column:
+    value = F.col("_v")
+    return (search["found"].isNull() & F.coalesce(value > search["low"], F.lit(True))
+            & F.coalesce(value < search["high"], F.lit(True)))
+
+
+def _left(search: Column) -> Column:
+    """Number of values among which the rank is still looked for."""
+    return F.when(search["found"].isNull(), search["under"] - search["upto"]).otherwise(0)
+
+
+def _of_groups(values: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """The values of some groups, with all that is known of their group."""
+    named = groups.withColumnsRenamed({k: f"_group_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    return values.join(bounded_broadcast(named), same or F.lit(True))
+
+
+def _narrowed(values: DataFrame, groups: DataFrame, keys: list[str], ranks: list[str]) -> DataFrame:
+    """The groups with each rank looked for among some :data:`STEPS`-th of the values so far."""
+    steps = F.expr(f"array({', '.join(f'{k / STEPS}D' for k in range(1, STEPS))})")
+    sketches = _of_groups(values, groups, keys).groupBy("_id").agg(*[
+        F.percentile_approx(F.when(_inside(F.col(r)), F.col("_v")), steps, 10 * STEPS).alias(f"{r}_steps")
+        for r in ranks])
+
+    def step(r: str, beside: int) -> Column:
+        at = F.floor(F.try_divide(STEPS * (F.col(r)["rank"] - F.col(r)["upto"]), _left(F.col(r)))) + beside
+        return F.get(f"{r}_steps", F.greatest(F.lit(1), F.least(F.lit(STEPS - 1), at)).cast("int") - 1)
+
+    near = groups.join(sketches, "_id").select(
+        *groups.columns, *[step(r, beside).alias(f"{r}_{side}") for r in ranks for side, beside in (("a", -1), ("b", 2))])
+    near = near.checkpoint(eager=True)
+    value = F.col("_v")
+    counts = _of_groups(values, near, keys).groupBy("_id").agg(*[
+        F.count_if(test).alias(f"{r}_{name}_{side}") for r in ranks for side in "ab"
+        for name, test in (("under", value < F.col(f"{r}_{side}")), ("upto", value <= F.col(f"{r}_{side}")))])
+
+    def narrower(r: str) -> Column:
+        old, (a, b) = F.col(r), (F.col(f"{r}_a"), F.col(f"{r}_b"))
+        under_a, upto_a, under_b, upto_b = (F.col(f"{r}_{c}") for c in ("under_a", "upto_a", "under_b", "upto_b"))
+        rank = old["rank"]
+        return (F.when(old["found"].isNotNull(), old)
+                .when(rank < under_a, _search(rank, old["low"], a, old["upto"], under_a))
+                .when(rank < upto_a, _search(rank, a, a, under_a, upto_a, a))
+                .when(rank < under_b, _search(rank, a, b, upto_a, under_b))
+                .when(rank < upto_b, _search(rank, b, b, under_b, upto_b, b))
+                .otherwise(_search(rank, b, old["high"], upto_b, old["under"])))
+
+    return near.join(counts, "_id").select(*keys, "_id", "_n", *[narrower(r).alias(r) for r in ranks])
 
 
 def exact_quantiles(df: DataFrame, keys, value_col: str, probs: dict[str, float],
-                    partitions: int | None = None) -> DataFrame:
+                    gathered: int = GATHERED) -> DataFrame:
     """One row per group with a non-null value: ``keys`` plus one column per entry of
-    ``probs`` (output name -> probability)."""
-    keys = list(keys)
-    ranked = ranked_values(df, keys, value_col, partitions)
-    groups = ranked.groupBy(*keys).agg(F.min("_from").alias("_start"), F.max("_to").alias("_end"))
-    same = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
-    groups = groups.select(*[F.col(k).alias(f"_group_{k}") for k in keys], "_start", "_end")
-    rows = ranked.join(bounded_broadcast(groups), same)
+    ``probs`` (output name -> probability). NaN counts as the largest value.
 
-    def place(p: float):
-        return F.lit(p) * (F.col("_end") - F.col("_start") - 1)
+    Groups of more than ``gathered`` values are searched in passes over their values, about
+    one for each factor of sixty by which they exceed it.
+    """
+    keys = list(keys)
+    values = df.select(*keys, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    place = {name: F.lit(p) * (F.col("_n") - 1) for name, p in probs.items()}
+    ranks = {f"_{side}_{name}": near(h) for name, h in place.items()
+             for side, near in (("lo", F.floor), ("hi", F.ceil))}
+    groups = (values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 0")
+              .select(*keys, F.monotonically_increasing_id().alias("_id"), "_n",
+                      *[_search(rank, None, None, 0, F.col("_n")).alias(r) for r, rank in ranks.items()])
+              .checkpoint(eager=True))
+    large = F.greatest(F.lit(0), *[_left(F.col(r)) for r in ranks]) > gathered
+    ready = groups.filter(~large)
+    wide = groups.filter(large)
+    while not wide.isEmpty():
+        groups = _narrowed(values, wide, keys, list(ranks)).checkpoint(eager=True)
+        ready, wide = ready.unionByName(groups.filter(~large)), groups.filter(large)
+    wanted = F.lit(False)
+    for r in ranks:
+        wanted = wanted | _inside(F.col(r))
+    near = (_of_groups(values, ready, keys).filter(wanted).groupBy("_id")
+            .agg(F.array_sort(F.collect_list("_v")).alias("_near")))
 
-    def value_at(rank):
-        at = F.col("_start") + rank
-        return F.max(F.when((F.col("_from") <= at) & (at < F.col("_to")), F.col("_v")))
+    def value_at(r: str) -> Column:
+        s = F.col(r)
+        inside = F.filter("_near", lambda v: F.coalesce(v > s["low"], F.lit(True))
+                          & F.coalesce(v < s["high"], F.lit(True)))
+        return F.coalesce(s["found"], F.get(inside, (s["rank"] - s["upto"]).cast("int")))
 
-    found = rows.groupBy(*keys, "_start", "_end").agg(*[
-        value_at(near(place(p))).alias(f"{side}{name}")
-        for name, p in probs.items() for side, near in (("_lo_", F.floor), ("_hi_", F.ceil))])
+    found = ready.join(near, "_id", "left").select(*keys, "_n", *[value_at(r).alias(r) for r in ranks])
     return found.select(*keys, *[
-        (F.col(f"_lo_{name}") + (place(p) - F.floor(place(p))) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")))
-        .alias(name) for name, p in probs.items()])
+        (F.col(f"_lo_{name}") + (h - F.floor(h)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
+        for name, h in place.items()])
 
 
 def approx_quantiles(df: DataFrame, keys, value_col: str, probs: dict[str, float],
