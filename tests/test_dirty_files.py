@@ -111,4 +111,4 @@ def test_infinite_measures_are_not_missing_and_groups_become_columns(spark, scra
 def test_a_value_that_fills_half_of_a_series_is_found_by_its_count(spark):
     df = spark.range(20_000).selectExpr("'a' AS g", "IF(id % 2 = 0, 0.0, id) AS x")
     got = exact_quantiles(df, ["g"], "x", {"low": 0.25, "median": 0.5, "high": 0.75}, 1000).first()
-    assert (got.low, got.median, got.high) == (0.0, 0.5, 10_000.5)
+    assert (got.low, got.median, got.high) == (0.0, 0.5, 9999.5)

@@ -13,7 +13,7 @@ values, h = p * (n - 1) and q = x[floor h] + (h - floor h) * (x[ceil h] - x[floo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattframe.operators.sizing import bounded_broadcast
@@ -22,25 +22,18 @@ from wattframe.operators.sizing import bounded_broadcast
 GATHERED = 10_000
 #: Steps of the sketch that proposes where to look next.
 STEPS = 200
-_SEARCH = "struct<rank: bigint, low: double, high: double, upto: bigint, under: bigint, found: double>"
 
 
-def _search(rank, low, high, upto, under, found=None) -> Column:
+def _search(rank: str, low: str, high: str, upto: str, under: str, found: str = "NULL") -> str:
     """Where a rank is looked for: among the values above `low`, up to which `upto` values lie,
     and below `high`, under which `under` lie; a missing bound is open."""
-    return F.struct(*[F.lit(c) if not isinstance(c, Column) else c
-                      for c in (rank, low, high, upto, under, found)]).cast(_SEARCH)
+    bounds = ", ".join(f"'{name}', CAST({value} AS double)" for name, value in (("low", low), ("high", high), ("found", found)))
+    return f"named_struct('rank', {rank}, 'upto', {upto}, 'under', {under}, {bounds})"
 
 
-def _inside(search: Column) -> Column:
-    value = F.col("_v")
-    return (search["found"].isNull() & F.coalesce(value > search["low"], F.lit(True))
-            & F.coalesce(value < search["high"], F.lit(True)))
-
-
-def _left(search: Column) -> Column:
-    """Number of values among which the rank is still looked for."""
-    return F.when(search["found"].isNull(), search["under"] - search["upto"]).otherwise(0)
+def _inside(search: str, value: str = "_v") -> str:
+    return (f"({search}.found IS NULL AND coalesce({value} > {search}.low, true)"
+            f" AND coalesce({value} < {search}.high, true))")
 
 
 def _of_groups(values: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,35 +45,32 @@ def _of_groups(values: DataFrame, groups: DataFrame, keys: list[str]) -> DataFra
 
 def _narrowed(values: DataFrame, groups: DataFrame, keys: list[str], ranks: list[str]) -> DataFrame:
     """The groups with each rank looked for among some :data:`STEPS`-th of the values so far."""
-    steps = F.expr(f"array({', '.join(f'{k / STEPS}D' for k in range(1, STEPS))})")
+    steps = f"array({', '.join(f'{k / STEPS}D' for k in range(1, STEPS))})"
     sketches = _of_groups(values, groups, keys).groupBy("_id").agg(*[
-        F.percentile_approx(F.when(_inside(F.col(r)), F.col("_v")), steps, 10 * STEPS).alias(f"{r}_steps")
-        for r in ranks])
+        F.expr(f"percentile_approx(CASE WHEN {_inside(r)} THEN _v END, {steps}, {10 * STEPS}) AS {r}_steps") for r in ranks])
 
-    def step(r: str, beside: int) -> Column:
-        at = F.floor(F.try_divide(STEPS * (F.col(r)["rank"] - F.col(r)["upto"]), _left(F.col(r)))) + beside
-        return F.get(f"{r}_steps", F.greatest(F.lit(1), F.least(F.lit(STEPS - 1), at)).cast("int") - 1)
+    def step(r: str, beside: int) -> str:
+        at = f"floor(try_divide({STEPS} * ({r}.rank - {r}.upto), {r}.under - {r}.upto)) + {beside}"
+        return f"get({r}_steps, CAST(greatest(1, least({STEPS - 1}, {at})) AS int) - 1)"
 
-    near = groups.join(sketches, "_id").select(
-        *groups.columns, *[step(r, beside).alias(f"{r}_{side}") for r in ranks for side, beside in (("a", -1), ("b", 2))])
+    near = groups.join(sketches, "_id").selectExpr(
+        *[f"`{c}`" for c in groups.columns],
+        *[f"{step(r, beside)} AS {r}_{side}" for r in ranks for side, beside in (("a", -1), ("b", 2))])
     near = near.checkpoint(eager=True)
-    value = F.col("_v")
     counts = _of_groups(values, near, keys).groupBy("_id").agg(*[
-        F.count_if(test).alias(f"{r}_{name}_{side}") for r in ranks for side in "ab"
-        for name, test in (("under", value < F.col(f"{r}_{side}")), ("upto", value <= F.col(f"{r}_{side}")))])
+        F.expr(f"count_if(_v {test} {r}_{side}) AS {r}_{name}_{side}")
+        for r in ranks for side in "ab" for name, test in (("under", "<"), ("upto", "<="))])
 
-    def narrower(r: str) -> Column:
-        old, (a, b) = F.col(r), (F.col(f"{r}_a"), F.col(f"{r}_b"))
-        under_a, upto_a, under_b, upto_b = (F.col(f"{r}_{c}") for c in ("under_a", "upto_a", "under_b", "upto_b"))
-        rank = old["rank"]
-        return (F.when(old["found"].isNotNull(), old)
-                .when(rank < under_a, _search(rank, old["low"], a, old["upto"], under_a))
-                .when(rank < upto_a, _search(rank, a, a, under_a, upto_a, a))
-                .when(rank < under_b, _search(rank, a, b, upto_a, under_b))
-                .when(rank < upto_b, _search(rank, b, b, under_b, upto_b, b))
-                .otherwise(_search(rank, b, old["high"], upto_b, old["under"])))
+    def narrower(r: str) -> str:
+        rank, a, b = f"{r}.rank", f"{r}_a", f"{r}_b"
+        return f"""CASE WHEN {r}.found IS NOT NULL THEN {r}
+            WHEN {rank} < {r}_under_a THEN {_search(rank, f"{r}.low", a, f"{r}.upto", f"{r}_under_a")}
+            WHEN {rank} < {r}_upto_a THEN {_search(rank, a, a, f"{r}_under_a", f"{r}_upto_a", a)}
+            WHEN {rank} < {r}_under_b THEN {_search(rank, a, b, f"{r}_upto_a", f"{r}_under_b")}
+            WHEN {rank} < {r}_upto_b THEN {_search(rank, b, b, f"{r}_under_b", f"{r}_upto_b", b)}
+            ELSE {_search(rank, b, f"{r}.high", f"{r}_upto_b", f"{r}.under")} END AS {r}"""
 
-    return near.join(counts, "_id").select(*keys, "_id", "_n", *[narrower(r).alias(r) for r in ranks])
+    return near.join(counts, "_id").select(*keys, "_id", "_n", *[F.expr(narrower(r)) for r in ranks])
 
 
 def exact_quantiles(df: DataFrame, keys, value_col: str, probs: dict[str, float],
@@ -93,35 +83,26 @@ def exact_quantiles(df: DataFrame, keys, value_col: str, probs: dict[str, float]
     """
     keys = list(keys)
     values = df.select(*keys, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    place = {name: F.lit(p) * (F.col("_n") - 1) for name, p in probs.items()}
-    ranks = {f"_{side}_{name}": near(h) for name, h in place.items()
-             for side, near in (("lo", F.floor), ("hi", F.ceil))}
+    place = [f"({float(p)!r}D * (_n - 1))" for p in probs.values()]
+    ranks = {f"_{side}{k}": f"{near}({h})" for k, h in enumerate(place)
+             for side, near in (("floor", "floor"), ("ceil", "ceil"))}
     groups = (values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 0")
               .select(*keys, F.monotonically_increasing_id().alias("_id"), "_n",
-                      *[_search(rank, None, None, 0, F.col("_n")).alias(r) for r, rank in ranks.items()])
+                      *[F.expr(f"{_search(rank, 'NULL', 'NULL', '0L', '_n')} AS {r}") for r, rank in ranks.items()])
               .checkpoint(eager=True))
-    large = F.greatest(F.lit(0), *[_left(F.col(r)) for r in ranks]) > gathered
-    ready = groups.filter(~large)
-    wide = groups.filter(large)
+    large = " OR ".join(f"({r}.found IS NULL AND {r}.under - {r}.upto > {gathered})" for r in ranks) or "false"
+    ready, wide = groups.filter(f"NOT ({large})"), groups.filter(large)
     while not wide.isEmpty():
         groups = _narrowed(values, wide, keys, list(ranks)).checkpoint(eager=True)
-        ready, wide = ready.unionByName(groups.filter(~large)), groups.filter(large)
-    wanted = F.lit(False)
-    for r in ranks:
-        wanted = wanted | _inside(F.col(r))
-    near = (_of_groups(values, ready, keys).filter(wanted).groupBy("_id")
-            .agg(F.array_sort(F.collect_list("_v")).alias("_near")))
-
-    def value_at(r: str) -> Column:
-        s = F.col(r)
-        inside = F.filter("_near", lambda v: F.coalesce(v > s["low"], F.lit(True))
-                          & F.coalesce(v < s["high"], F.lit(True)))
-        return F.coalesce(s["found"], F.get(inside, (s["rank"] - s["upto"]).cast("int")))
-
-    found = ready.join(near, "_id", "left").select(*keys, "_n", *[value_at(r).alias(r) for r in ranks])
+        ready, wide = ready.unionByName(groups.filter(f"NOT ({large})")), groups.filter(large)
+    near = (_of_groups(values, ready, keys).filter(" OR ".join(map(_inside, ranks)) or "false")
+            .groupBy("_id").agg(F.array_sort(F.collect_list("_v")).alias("_near")))
+    found = ready.join(near, "_id", "left").select(*keys, "_n", *[
+        F.expr(f"coalesce({r}.found, get(filter(_near, v -> {_inside(r, 'v')}), CAST({r}.rank - {r}.upto AS int))) AS {r}")
+        for r in ranks])
     return found.select(*keys, *[
-        (F.col(f"_lo_{name}") + (h - F.floor(h)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
-        for name, h in place.items()])
+        F.expr(f"_floor{k} + ({h} - floor({h})) * (_ceil{k} - _floor{k})").alias(name)
+        for k, (name, h) in enumerate(zip(probs, place))])
 
 
 def approx_quantiles(df: DataFrame, keys, value_col: str, probs: dict[str, float],
