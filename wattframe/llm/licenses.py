@@ -21,7 +21,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening words of well-known public license notices, and the label each gives.
+#: Opening words of each paragraph of well-known public license notices, and the label each gives.
 TEMPLATES = {
     "licensed under the apache license version 2 0": "apache",
     "this work is licensed under the gnu general public license version 3": "gpl",
@@ -32,6 +32,17 @@ TEMPLATES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl",
+    "you may not use this file except in compliance with the license you may obtain a copy of": "apache",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on": "apache",
+    "this program is distributed in the hope that it will be useful but without any warranty without even": "gpl",
+    "you should have received a copy of the gnu general public license along with this program": "gpl",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited": "mit",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied": "bsd",
+    "if a copy of the mpl was not distributed with this file you can obtain one at": "mpl",
 }
 #: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.9
