@@ -174,3 +174,10 @@ def test_csv_with_a_known_encoding_skips_detection(spark, tmp_path):
     p.write_bytes("row_no,time_text,zone,generation\n1,,Gävle,1.0\n".encode("latin-1"))
     got = files.scan_csv(spark, [str(p)], LINES, encoding="ISO-8859-1").first()
     assert got["zone"] == "Gävle"
+
+
+def test_views_widen_columns_of_other_types(spark, tmp_path):
+    spark.createDataFrame([(1,)], "price bigint").write.parquet(str(tmp_path / "widened" / "a"))
+    spark.createDataFrame([(2.5,)], "price double").write.parquet(str(tmp_path / "widened" / "b"))
+    results.register_result_views(spark, str(tmp_path))
+    assert sorted(r.price for r in spark.table("widened").collect()) == [1.0, 2.5]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.sources import fs
+from wattframe.sources.files import union_by_name
 
 RESULT_PARTS = {"data": "fact table", "fullkeyinfo": "series dimension",
                 "period": "period dimension"}
@@ -44,30 +45,13 @@ def scan_partitioned_parquet(spark: SparkSession, folder: str,
                         spark.read.parquet(f"{root}/period"))
 
 
-def _partitioned_layout(spark: SparkSession, path: str) -> bool:
-    """True when every Parquet file beneath ``path`` lies in it directly or below a
-    chain of ``key=value`` folders, so partition discovery can read the whole tree."""
-    for f in fs.walk_files(spark, path, "*.parquet"):
-        folders = fs.relative_to(path, f.path).split("/")[:-1]
-        if any("=" not in d for d in folders):
-            return False
-    return True
-
-
-def _read_view(spark: SparkSession, path: str) -> DataFrame:
-    """All Parquet beneath ``path``, schemas merged by name; ``key=value`` folders
-    become columns. Trees with plain subfolders are read recursively."""
-    reader = spark.read.option("mergeSchema", "true")
-    if _partitioned_layout(spark, path):
-        return reader.option("basePath", path).parquet(path)
-    return reader.option("recursiveFileLookup", "true").parquet(path)
-
-
 def register_result_views(spark: SparkSession, root: str) -> DataFrame:
     """Register one temporary view per subfolder holding Parquet beneath it.
 
     Views are named by the folder's path from ``root`` joined with ``__``; folders
     named ``key=value`` are partitions of their parent and get no view of their own.
+    Columns are matched by name; one that is whole in some files and fractional in others
+    becomes fractional.
     Returns ``(view_name, row_count)``; a root without subfolders gives no rows.
     """
     rows = []
@@ -78,7 +62,7 @@ def register_result_views(spark: SparkSession, root: str) -> DataFrame:
         if not fs.walk_files(spark, path, "*.parquet"):
             continue
         name = "__".join(parts)
-        view = _read_view(spark, path)
+        view = union_by_name(spark, [path])
         view.createOrReplaceTempView(f"`{name}`")
         rows.append((name, view.count()))
     return spark.createDataFrame(rows, "view_name string, row_count bigint")
