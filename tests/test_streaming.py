@@ -12,7 +12,8 @@ from tests.model_fixture import price_model
 from wattframe.plans import market
 from wattframe.plans.loading import valid_distinct_facts
 from wattframe.sources.tables import TABLE_SCHEMAS, Tables
-from wattframe.streaming.ingest import IngestPaths, read_accepted, read_quarantine, run_ingest_once
+from wattframe.streaming.ingest import (
+    IngestPaths, append_new, read_accepted, read_quarantine, run_ingest_once)
 from wattframe.streaming.zonal import read_report, run_zonal_price_once
 
 FACTS = TABLE_SCHEMAS["result_values"]
@@ -53,6 +54,24 @@ def test_ingest_survives_restart_and_repeats(spark, model, tmp_path):
     assert reasons == ["unknown_period", "unknown_series", "unknown_series"]
 
 
+def test_a_batch_that_is_run_again_adds_only_missing_facts(spark, tmp_path):
+    paths = IngestPaths(str(tmp_path / "ok"), str(tmp_path / "bad"), str(tmp_path / "ckpt"))
+    written = [(1, 100, 1.0, 1), (1, 100, 1.0, 1), (2, 100, None, 2)]
+    whole = written + [(3, 100, 3.0, 1), (2, 100, None, 2), (1, 100, 1.0, 3)]
+    for rows in (written, whole, whole):
+        append_new(spark, spark.createDataFrame(rows, FACTS), paths.accepted)
+    assert _rows(read_accepted(spark, paths)) == _rows(spark.createDataFrame(whole, FACTS).distinct())
+
+
+def test_ingest_holds_no_state_of_past_rows(spark, model, tmp_path):
+    landing = str(tmp_path / "landing")
+    paths = IngestPaths(str(tmp_path / "ok"), str(tmp_path / "bad"), str(tmp_path / "ckpt"))
+    _land(spark, landing, "a", [(1, 100, 100.0, 1), (2, 100, 90.0, 1)])
+    run_ingest_once(spark, landing, model.series_keys, model.periods, paths)
+    assert len(_rows(read_accepted(spark, paths))) == 2
+    assert not os.path.exists(os.path.join(paths.accepted_checkpoint, "state"))
+
+
 def test_zonal_stream_equals_batch_report(spark, model, tmp_path):
     landing = str(tmp_path / "landing")
     rows = price_model()["result_values"][0]
