@@ -112,3 +112,17 @@ def test_a_value_that_fills_half_of_a_series_is_found_by_its_count(spark):
     df = spark.range(20_000).selectExpr("'a' AS g", "IF(id % 2 = 0, 0.0, id) AS x")
     got = exact_quantiles(df, ["g"], "x", {"low": 0.25, "median": 0.5, "high": 0.75}, 1000).first()
     assert (got.low, got.median, got.high) == (0.0, 0.5, 9999.5)
+
+
+def test_wide_columns_cost_nothing_per_line(spark):
+    rows = [(k, "a.csv", "2024-01-01 00:00:00", f"Z`{k % 60}", float(k), None if k < 60 else 2.0, float("nan"))
+            for k in range(180)]
+    rows.append((180, "a.csv", "2024-01-01 01:00:00", None, 7.0, 7.0, 7.0))
+    wide = comparison.pivot_long_to_wide(spark.createDataFrame(rows, TABLE_SCHEMAS["comparison_inputs"]))
+    assert wide.columns[:6] == ["source_file", "ts", "generation_None", "price_None", "load_None", "generation_Z`0"]
+    first, second = (r.asDict() for r in wide.orderBy("ts").collect())
+    assert all(first[f"generation_Z`{k}"] == k and first[f"price_Z`{k}"] == 2.0 and first[f"load_Z`{k}"] is None
+               for k in range(60))
+    assert {v for k, v in second.items() if k not in ("source_file", "ts")} == {None}
+    # The lines themselves are read once, for three values each, before they are spread.
+    assert "min_by" not in wide._jdf.queryExecution().optimizedPlan().toString()
