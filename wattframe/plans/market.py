@@ -271,22 +271,31 @@ def sample_spread_report(t: Tables, period_type: str = "Interval", phase: str =
     samples with a value, their minimum, maximum and spread (maximum minus minimum),
     and the value of the mean sample. These are the hours where the price report's
     maximum over samples differs from the mean sample's value."""
-    series = select_series(t.series_keys, period_type, phase).select(
-        "series_id", "property_name", "child_object_name", "sample_name")
+    # Only series that share their unit and property with another sample's can have such
+    # hours. Facts move once, under a number that stands for unit and property.
+    same = Window.partitionBy("child_object_name", "property_name")
+    sample, named = F.col("sample_name"), F.count("sample_name").over(same)
+    several = (F.coalesce(F.min(sample).over(same) != F.max(sample).over(same), F.lit(False))
+               | ((named > 0) & (named < F.count(F.lit(1)).over(same))))
+    series = (select_series(t.series_keys, period_type, phase)
+              .select("series_id", "property_name", "child_object_name", "sample_name",
+                      F.min("series_id").over(same).alias("group_id"), several.alias("several"))
+              .filter("several"))
     facts = clean_facts(t.result_values).select("series_id", "period_id", "value")
-    rows = star_join(facts, series, t.periods.select("period_id", "start_date"))
-    per_sample = (rows.groupBy("child_object_name", "property_name", "start_date", "sample_name")
+    rows = star_join(facts, series.select("series_id", "group_id", "sample_name"),
+                     t.periods.select("period_id", "start_date"))
+    per_sample = (rows.repartition("group_id", "start_date").groupBy("group_id", "start_date", "sample_name")
                   .agg(F.max("value").alias("value")))
-    spread = (per_sample.groupBy("child_object_name", "property_name", "start_date")
+    spread = (per_sample.groupBy("group_id", "start_date")
               .agg(F.count("value").alias("samples"), F.min("value").alias("min_value"),
                    F.max("value").alias("max_value"),
-                   F.max(F.when(F.col("sample_name") == mean_sample, F.col("value")))
-                   .alias("mean_sample_value"))
+                   F.max(F.when(sample == mean_sample, F.col("value"))).alias("mean_sample_value"))
               .filter(F.col("samples") > 1))
-    return spread.select(F.col("child_object_name").alias("name"), "property_name", "start_date",
-                         "samples", "min_value", "max_value",
-                         (F.col("max_value") - F.col("min_value")).alias("spread"),
-                         "mean_sample_value")
+    groups = series.select("group_id", "child_object_name", "property_name").distinct()
+    return spread.join(bounded_broadcast(groups), "group_id").select(
+        F.col("child_object_name").alias("name"), "property_name", "start_date",
+        "samples", "min_value", "max_value",
+        (F.col("max_value") - F.col("min_value")).alias("spread"), "mean_sample_value")
 
 
 def unit_start_count(t: Tables, period_type: str = "Interval", phase: str = "ST") -> DataFrame:
