@@ -81,3 +81,26 @@ def test_start_ups(spark, tmp_path):
     got = {r["name"]: (r["hours_reported"], r["starts"])
            for r in market.unit_start_count(t).collect()}
     assert got == {"GenCoal1": (3, 2), "GenGas1": (4, 2)}
+
+
+def test_sample_spread_moves_facts_once(spark, tmp_path):
+    tables = price_model()
+    rows, schema = tables["series_keys"]
+    at = {f.split()[0]: k for k, f in enumerate(schema.split(", "))}
+
+    def series(key, unit, sample):
+        row = list(rows[0])
+        row[at["series_id"]], row[at["child_object_name"]], row[at["sample_name"]] = key, unit, sample
+        return tuple(row)
+
+    tables["series_keys"] = ([series(1, "A", "Mean"), series(2, "A", "1"), series(3, "B", "Mean"), series(4, "B", "Mean"),
+                              series(5, "C", None), series(6, "C", "Mean")], schema)
+    tables["result_values"] = ([(k, 100, 10.0 * k, 1) for k in range(1, 7)] + [(1, 101, 1.0, 1)],
+                               tables["result_values"][1])
+    report = market.sample_spread_report(Tables(spark, write_tables(spark, str(tmp_path), tables)))
+    got = sorted(tuple(r)[:1] + tuple(r)[3:] for r in report.collect())
+    assert got == [("A", 2, 10.0, 20.0, 10.0, 10.0), ("C", 2, 50.0, 60.0, 10.0, 60.0)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    moves = {line.split("Exchange")[1].split("[plan_id")[0] for line in plan.splitlines()
+             if "Exchange" in line and "start_date" in line}
+    assert len(moves) == 1

@@ -8,14 +8,16 @@ import itertools
 import numpy as np
 import pytest
 
+from tests.helpers import write_tables
 from tests.model_fixture import price_model
 from wattframe.operators.dateparts import find_date_parts, times_from_parts
-from wattframe.plans import result_folder, runs
+from wattframe.plans import market, result_folder, runs
 from wattframe.plans.representatives import choose_days, representative_days
-from wattframe.plans.results import MEMBERSHIP_SCHEMA
+from wattframe.plans.results import MEMBERSHIP_SCHEMA, named_edges
 from wattframe.sources import files
 from wattframe.sources.results import MissingResultPartError
-from wattframe.sources.sinks import write_csv
+from wattframe.sources.sinks import read_csv, write_csv
+from wattframe.sources.tables import Tables
 
 IDENTITY_SCHEMA = ("series_id bigint, child_object_id bigint, property_name string, phase_name string, "
                    "period_type_name string, timeslice_name string, sample_name string, model_name string")
@@ -98,3 +100,25 @@ def test_prices_from_a_result_folder(spark, scratch):
     assert [tuple(r)[1:] for r in got.orderBy("date").collect()] == [
         ("ZoneA", 100.0, 5000.0, 50.0), ("ZoneA", 120.0, 6600.0, 55.0)]
     assert spark.read.csv(f"{scratch}/out/generation", header=True).count() == 4
+
+
+def test_both_report_files_come_from_the_same_unit_hours(spark, scratch, monkeypatch):
+    tables = price_model()
+    facts, schema = tables["result_values"]
+    # One unit has a price but no generation in the second hour.
+    tables["result_values"] = ([r for r in facts if r[:2] != (1, 101)], schema)
+    t = Tables(spark, write_tables(spark, f"{scratch}/model", tables))
+    opened = result_folder.ResultTables(t.result_values, t.series_keys, t.periods, named_edges(t))
+    monkeypatch.setattr(result_folder, "open_result_folder", lambda *_: opened)
+    plans, write = [], result_folder.write_csv
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path)
+
+    monkeypatch.setattr(result_folder, "write_csv", noted)
+    got = result_folder.report_from_result_folder(spark, "run", "edges", output=f"{scratch}/out")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, market.zonal_price_report(t).collect()))
+    written = read_csv(spark, f"{scratch}/out/generation", market.UNIT_GENERATION_SCHEMA)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, market.generation_by_unit(t).collect()))
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)

@@ -47,11 +47,12 @@ def unit_facts(t: Tables, period_type: str = "Interval", phase: str = "ST",
     return star_join(facts, series, t.periods.select("period_id", "start_date"))
 
 
-def pivot_units(facts: DataFrame, keys: list[str], properties) -> DataFrame:
-    """One row per ``keys`` with the maximum value of each property as a column."""
+def pivot_units(facts: DataFrame, keys: list[str], properties, more=()) -> DataFrame:
+    """One row per ``keys`` with the maximum value of each property as a column, and
+    ``more`` aggregates."""
     aggs = [F.max(F.when(F.col("property_name") == p, F.col("value"))).alias(PROPERTY_COLUMNS[p])
             for p in properties]
-    return facts.groupBy(*keys).agg(*aggs)
+    return facts.groupBy(*keys).agg(*aggs, *more)
 
 
 def unit_hourly(t: Tables, period_type: str = "Interval", phase: str = "ST",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,17 @@ def report_from_result_folder(spark: SparkSession, folder: str, edges: str, peri
     base = output or work_path(spark, "folder_report")
     zones = bounded_broadcast(map_to_zone(t.edges).select(F.col("unit").alias("name"), "zone"),
                               max_rows=DIMENSION_ROWS)
-    units = market.unit_hourly(t, period_type, phase, (market.GENERATION, market.PRICE_RECEIVED))
-    write_csv(market.sorted_report(market.zone_report(units, zones)), f"{base}/zonal_prices")
-    write_csv(market.generation_by_unit(t, period_type, phase).orderBy("start_date", "name"), f"{base}/generation")
+    # Both files are ordered by time, so the facts move once, to ranges of time, and the
+    # unit-hours made of them are kept for both.
+    properties = (market.GENERATION, market.PRICE_RECEIVED)
+    reported = F.bool_or(F.col("property_name") == market.GENERATION).alias("reported")
+    facts = market.unit_facts(t, period_type, phase, properties).repartitionByRange("start_date")
+    units = (market.pivot_units(facts, ["child_object_name", "start_date"], properties, [reported])
+             .withColumnRenamed("child_object_name", "name").persist(StorageLevel.DISK_ONLY))
+    try:
+        write_csv(market.sorted_report(market.zone_report(units, zones)), f"{base}/zonal_prices")
+        write_csv(units.filter("reported").select("name", "start_date", "generation").orderBy("start_date", "name"),
+                  f"{base}/generation")
+    finally:
+        units.unpersist()
     return read_csv(spark, f"{base}/zonal_prices", market.ZONAL_SCHEMA)
